@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import new_output_dir, read_table
+from tidewater.session import new_output_dir, read_table, spread
 from tidewater.sources import books as src
 
 
@@ -19,7 +19,7 @@ def books_from_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 def from_json_files_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed books from ``book_files``; writes the report of files cut off mid-object."""
     out_dir = out_dir or new_output_dir(spark, "books_from_json_files")
-    pieces = src.split_book_files(read_table(spark, data_dir, "book_files")).checkpoint()
+    pieces = src.split_book_files(spread(read_table(spark, data_dir, "book_files"))).checkpoint()
     src.cut_off_files(pieces).write.parquet(f"{out_dir}/cut_off_files")
     return src.parse_books(pieces).select("file_name", "ordinal", *src.BOOK_COLUMNS)
 
@@ -27,7 +27,7 @@ def from_json_files_job(spark: SparkSession, data_dir: str, out_dir: str | None
 def typed_csv_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the books as a type-tagged CSV export; return the cell texts."""
     out_dir = out_dir or new_output_dir(spark, "books_typed_csv_export")
-    books, _ = books_from_files(read_table(spark, data_dir, "book_files"))
+    books, _ = books_from_files(spread(read_table(spark, data_dir, "book_files")))
     cells = src.export_cells(books).checkpoint()
     src.write_typed_csv(cells, out_dir)
     return cells

@@ -20,7 +20,7 @@ from tidewater.functions.numeric import int_or_zero
 from tidewater.functions.text import trim_or_empty, trim_whitespace
 from tidewater.operators import integrity
 from tidewater.operators.tree import walk_from_roots
-from tidewater.session import new_output_dir, read_table
+from tidewater.session import new_output_dir, read_table, spread
 from tidewater.sources import fsimage_xml as fx
 
 # Defaults a table definition gives to omitted columns.
@@ -66,7 +66,7 @@ WHERE type = 'FILE' AND mtime = (SELECT max(mtime) FROM fsimage_inodes g
 
 
 def parsed_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fx.parse_images(read_table(spark, data_dir, "fs_images"))
+    return fx.parse_images(spread(read_table(spark, data_dir, "fs_images")))
 
 
 # ------------------------------------------------------------------ audits
@@ -75,10 +75,12 @@ def latest_files(parsed: DataFrame) -> DataFrame:
     """Per image, every FILE inode tied for the latest mtime (within each document,
     no shuffle)."""
     files = F.filter("doc.INodeSection.inode", lambda i: trim_or_empty(i["type"]) == "FILE")
-    rows = fx.well_formed(parsed).select("image_id", files.alias("files"))
-    newest = F.array_max(F.transform("files", lambda i: int_or_zero(i["mtime"])))
+    typed = F.transform(files, lambda i: F.struct(int_or_zero(i["mtime"]).alias("mtime"), i["id"].alias("id"),
+                                                  i["name"].alias("name")))
+    rows = fx.well_formed(parsed).select("image_id", typed.alias("files"))
+    rows = rows.withColumn("newest", F.array_max(F.transform("files", lambda i: i["mtime"])))
     rows = rows.select("image_id", F.explode(
-        F.filter("files", lambda i: int_or_zero(i["mtime"]) == newest)).alias("i"))
+        F.filter("files", lambda i: i["mtime"] == F.col("newest"))).alias("i"))
     return rows.select("image_id", int_or_zero(F.col("i.id")).alias("id"), trim_or_empty(F.col("i.name")).alias("name"))
 
 
