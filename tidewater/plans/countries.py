@@ -16,6 +16,25 @@ from tidewater.plans import readings as readings_plans
 from tidewater.sources.countries import read_countries_jsonl
 
 
+# Cross-checks of each reconciliation form, as DuckDB SQL over the two tables.
+KEYS_MATCHED_SQL = """SELECT DISTINCT country AS name FROM aqi_readings
+WHERE country IN (SELECT name FROM world_countries)"""
+KEYS_INTERSECT_SQL = "SELECT country AS name FROM aqi_readings INTERSECT SELECT name FROM world_countries"
+KEYS_UNKNOWN_SQL = """SELECT DISTINCT country AS name FROM aqi_readings r
+WHERE NOT EXISTS (SELECT 1 FROM world_countries w WHERE w.name = r.country)"""
+KEYS_EXCEPT_KNOWN_SQL = "SELECT country AS name FROM aqi_readings EXCEPT SELECT name FROM world_countries"
+KEYS_UNUSED_SQL = """SELECT DISTINCT name FROM world_countries w
+WHERE NOT EXISTS (SELECT 1 FROM aqi_readings r WHERE r.country = w.name)"""
+KEYS_EXCEPT_READINGS_SQL = "SELECT name FROM world_countries EXCEPT SELECT country AS name FROM aqi_readings"
+RECONCILIATION_REPORT_SQL = """
+WITH r AS (SELECT country AS name, count(*) AS n FROM aqi_readings WHERE country IS NOT NULL GROUP BY 1),
+     w AS (SELECT name, count(*) AS n FROM world_countries WHERE name IS NOT NULL GROUP BY 1)
+SELECT coalesce(r.name, w.name) AS name, r.name IS NOT NULL, w.name IS NOT NULL,
+       coalesce(r.n, 0), coalesce(w.n, 0)
+FROM r FULL OUTER JOIN w ON r.name = w.name
+"""
+
+
 def _sides(spark: SparkSession, readings_path: str, countries_jsonl: str) -> tuple[DataFrame, DataFrame]:
     readings = spark.read.parquet(readings_path)
     countries = read_countries_jsonl(spark, countries_jsonl)

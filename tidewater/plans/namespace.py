@@ -25,6 +25,17 @@ SELECT path FROM ns_nodes d WHERE type = 'DIR'
 AND NOT EXISTS (SELECT 1 FROM ns_nodes c WHERE c.parent = d.path)
 """
 
+# Existence of every request path, as DuckDB SQL.
+EXISTS_SQL = """
+SELECT r.request_id, r.path, coalesce(r.path = '/' OR n.type = 'DIR', false), coalesce(n.type = 'FILE', false)
+FROM ns_requests r LEFT JOIN ns_nodes n ON r.path = n.path
+"""
+# Removal outcomes for 'rm' requests, as DuckDB SQL.
+REMOVE_FILES_SQL = """
+SELECT r.request_id, r.path, CASE WHEN n.type = 'FILE' THEN 'deleted' ELSE 'invalid' END
+FROM ns_requests r LEFT JOIN ns_nodes n ON r.path = n.path WHERE r.op = 'rm'
+"""
+
 
 def _lookup(nodes: DataFrame, prefix: str) -> DataFrame:
     return nodes.select(F.col("path").alias(f"{prefix}_path"), F.col("type").alias(f"{prefix}_type"))

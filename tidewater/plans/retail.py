@@ -48,6 +48,44 @@ WITH c AS (SELECT buyer, count(*) AS purchases FROM purchases GROUP BY buyer)
 SELECT buyer, purchases FROM c WHERE purchases = (SELECT min(purchases) FROM c)
 """
 
+CITY_LAPTOPS_SQL = """
+SELECT l.name, l.os FROM laptops l JOIN products p ON l.name = p.name
+JOIN purchases u ON p.name = u.product JOIN shoppers s ON u.buyer = s.name WHERE s.city = 'Lanford'
+"""
+RESIDENT_PURCHASE_COUNT_SQL = """
+SELECT count(*) AS num_sold FROM purchases WHERE store IN ('Harbor Mart', 'Quill & Co')
+AND buyer IN (SELECT name FROM shoppers WHERE city = 'Lanford')
+"""
+STORE_CITY_COUNT_SQL = """
+SELECT count(*) AS num_sold FROM purchases p JOIN shoppers s ON p.buyer = s.name
+WHERE p.store = 'Harbor Mart' AND s.city = 'Lanford'
+"""
+FEWEST_PURCHASES_ONE_SQL = """
+SELECT buyer, count(*) AS purchases FROM purchases GROUP BY buyer ORDER BY purchases, buyer LIMIT 1
+"""
+CATEGORY_AVERAGE_PRICE_SQL = """
+SELECT category, CASE WHEN count(price) > 0 THEN CAST(sum(price) AS DOUBLE) / count(price) END AS avg_price
+FROM purchases u JOIN products p ON u.product = p.name WHERE u.store = 'Harbor Mart' GROUP BY category
+"""
+BUYERS_IN_BOTH_STORES_SQL = """
+SELECT buyer FROM purchases WHERE store = 'Harbor Mart'
+INTERSECT SELECT buyer FROM purchases WHERE store = 'Quill & Co'
+"""
+PHONE_CONTAINS_SQL = "SELECT name FROM shoppers WHERE contains(phone, '123')"
+PURCHASE_ENRICHMENT_SQL = """
+SELECT u.buyer, u.seller, u.product, u.store, u.price, s.city, p.maker, p.category, l.os
+FROM purchases u LEFT JOIN shoppers s ON u.buyer = s.name
+LEFT JOIN products p ON u.product = p.name LEFT JOIN laptops l ON u.product = l.name
+"""
+CHECK_FOREIGN_KEY_SQL = """
+SELECT 'purchases', 'buyer', buyer, count(*) FROM purchases WHERE buyer NOT IN (SELECT name FROM shoppers) GROUP BY 3
+UNION ALL SELECT 'purchases', 'seller', seller, count(*) FROM purchases
+  WHERE seller NOT IN (SELECT name FROM shoppers) GROUP BY 3
+UNION ALL SELECT 'purchases', 'product', product, count(*) FROM purchases
+  WHERE product NOT IN (SELECT name FROM products) GROUP BY 3
+UNION ALL SELECT 'laptops', 'name', name, count(*) FROM laptops WHERE name NOT IN (SELECT name FROM products) GROUP BY 3
+"""
+
 
 def load(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, data_dir, t) for t in ("shoppers", "products", "laptops", "purchases")}
