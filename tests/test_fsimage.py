@@ -119,3 +119,7 @@ def test_load_is_all_or_nothing_and_rerunnable(spark, parsed, tmp_path):
     fsimage_load.load_images(spark, images, target, "r2")
     assert fsimage_load.read_committed(spark, target, "inodes").count() == 9
     assert fsimage_load.read_committed(spark, target, "blocks").count() == 3
+    fsimage_load.register_loaded_tables(spark, target, "loaded")
+    assert spark.sql("SELECT count(*) FROM loaded_edges").first()[0] == 8
+    reasons = {r.image_id: r.reason for r in spark.table("loaded_quarantine").collect()}
+    assert reasons == {2: "malformed XML", 3: "name too long"}
