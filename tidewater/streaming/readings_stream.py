@@ -6,7 +6,8 @@ monthly sums and counts are kept as aggregation state. Nothing is dropped for
 lateness: a late row simply updates its own month. Each micro-batch writes the
 means of the months it changed to ``<out>/batch=<id>``; the current value of a month
 is the one from its latest batch. Offsets, state and batch outputs are all keyed by
-batch id, so a restart resumes without loss or double counting.
+batch id, so a restart resumes without loss or double counting. A batch replayed after
+a stop writes a second attempt folder with the same rows; folders are never rewritten.
 
 State grows with the number of distinct reading rows; use the RocksDB state store
 provider on a cluster (``spark.sql.streaming.stateStore.providerClass``).
@@ -14,6 +15,8 @@ provider on a cluster (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +43,7 @@ def start_monthly_stream(spark: SparkSession, source_dir: str, out_dir: str, che
               .parquet(source_dir))
 
     def write_changed(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:010d}")
+        batch.write.parquet(f"{out_dir}/batch={batch_id:010d}/attempt={uuid.uuid4().hex}")
 
     writer = (monthly_state(stream).writeStream.outputMode("update")
               .foreachBatch(write_changed).option("checkpointLocation", checkpoint))
@@ -50,7 +53,7 @@ def start_monthly_stream(spark: SparkSession, source_dir: str, out_dir: str, che
 
 def current_means(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest written mean of every (country, year, month)."""
-    rows = spark.read.parquet(out_dir)
+    rows = spark.read.parquet(out_dir).drop("attempt")
     latest = F.max_by(F.struct("avg_aqi"), F.col("batch"))
     return (rows.groupBy("country", "year", "month").agg(latest.alias("r"))
             .select("country", "year", "month", F.col("r.avg_aqi").alias("avg_aqi")))
