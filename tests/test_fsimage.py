@@ -87,6 +87,15 @@ def test_walks(parsed):
     assert usage == {16385: (6, 157, 3), 16388: (4, 7, 4), 16392: (1, 0, 1)}
     ns = {r.path: (r.parent, r.type) for r in fsimage.image_namespace(walk).where("image_id = 1").collect()}
     assert ns["/d/e"] == ("/d", "DIR") and "/" not in ns and len(ns) == 8
+    from tidewater.sources.fsimage_walk import walk_documents
+    assert rows(walk_documents(parsed)) == rows(walk)
+
+
+def test_walks_agree_on_tables(spark, odd_dir):
+    parsed = fsimage.parsed_images(spark, odd_dir)
+    from tidewater.sources.fsimage_walk import walk_documents
+    by_joins = fsimage.walk_images(fx.inodes(parsed), fx.edges(parsed))
+    assert rows(walk_documents(parsed)) == rows(by_joins)
 
 
 def test_cascade_delete_and_restrict(parsed):

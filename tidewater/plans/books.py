@@ -4,7 +4,6 @@ export and its reader."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.session import new_output_dir, read_table, spread
 from tidewater.sources import books as src

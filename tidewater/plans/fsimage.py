@@ -5,8 +5,8 @@ document per row. Each query parses the documents JVM-side, skips malformed ones
 and works per image (every key carries ``image_id``; inode ids repeat across images).
 
 Scale notes: parsing is per row and needs no shuffle. Audits that stay within one
-document (latest files, load validation) use array functions on the parsed row and
-never shuffle; the others are equi-joins on (image_id, id) that spread evenly.
+document (latest files, load validation, tree walks) run on the parsed row and never
+shuffle; the others are equi-joins on (image_id, id) that spread evenly.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tidewater.functions.numeric import int_or_zero
 from tidewater.functions.text import trim_or_empty, trim_whitespace
@@ -22,6 +21,7 @@ from tidewater.operators import integrity
 from tidewater.operators.tree import walk_from_roots
 from tidewater.session import new_output_dir, read_table, spread
 from tidewater.sources import fsimage_xml as fx
+from tidewater.sources.fsimage_walk import walk_documents
 
 # Defaults a table definition gives to omitted columns.
 DEFAULT_REPLICATION = 1
@@ -133,7 +133,9 @@ def inodes_with_defaults(parsed: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ tree walks
 
 def walk_images(inodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Reachable inodes of every image with path, parent path, depth and ancestors.
+    """Reachable inodes of every image with path, parent path, depth and ancestors,
+    by level-by-level joins over inode and edge tables (for trees held as tables).
+    Jobs over image documents use the per-document walk instead.
 
     A root is a DIRECTORY inode that is no edge's child; its path is '/'.
     """
@@ -269,19 +271,16 @@ def inodes_with_defaults_job(spark, data_dir):
 
 
 def full_paths_job(spark, data_dir):
-    p = parsed_images(spark, data_dir)
-    return full_paths(walk_images(fx.inodes(p), fx.edges(p)))
+    return full_paths(walk_documents(parsed_images(spark, data_dir)))
 
 
 def directory_usage_job(spark, data_dir):
     p = parsed_images(spark, data_dir)
-    e = fx.edges(p)
-    return directory_usage(walk_images(fx.inodes(p), e), fx.blocks(p), e)
+    return directory_usage(walk_documents(p), fx.blocks(p), fx.edges(p))
 
 
 def namespace_job(spark, data_dir):
-    p = parsed_images(spark, data_dir)
-    return image_namespace(walk_images(fx.inodes(p), fx.edges(p)))
+    return image_namespace(walk_documents(parsed_images(spark, data_dir)))
 
 
 def cascade_delete_job(spark: SparkSession, data_dir: str, suffix: str = ".log",
