@@ -77,7 +77,7 @@ def test_cascade_update_refuses_collisions(spark, tables):
     assert purchases.where((F.col("buyer") == "BOB") | (F.col("seller") == "BOB")).count() == 3
 
 
-def test_retail_oracles(spark, odd_dir):
+def test_retail_sql_cross_checks(spark, odd_dir):
     con = duck(odd_dir)
     p = read_table(spark, odd_dir, "purchases")
     assert rows(retail.purchases_per_buyer(p)) == sorted(con.execute(retail.PURCHASES_PER_BUYER_SQL).fetchall(), key=repr)

@@ -217,8 +217,8 @@ def cascade_delete(images: DataFrame, inodes: DataFrame, blocks: DataFrame, edge
 
 def restrict_update(inodes: DataFrame, blocks: DataFrame, edges: DataFrame,
                     changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Judge inode id changes (image_id, old_id, new_id): refused while a block or an
-    edge of the same image still refers to the old id. Returns the judgement and the
+    """Decide inode id changes (image_id, old_id, new_id): refused while a block or an
+    edge of the same image still refers to the old id. Returns the decisions and the
     inode table with accepted changes applied."""
     judged = integrity.refused_references(
         changes.select("image_id", "old_id", "new_id").distinct(), "old_id",
@@ -299,7 +299,7 @@ def cascade_delete_job(spark: SparkSession, data_dir: str, suffix: str = ".log",
 
 def restrict_update_job(spark: SparkSession, data_dir: str, changes: DataFrame,
                         out_dir: str | None = None) -> DataFrame:
-    """Judge id changes, write the inode table with accepted ones, return the judgement."""
+    """Decide id changes, write the inode table with accepted ones, return the decisions."""
     out_dir = out_dir or new_output_dir(spark, "fsimage_restrict_update")
     p = parsed_images(spark, data_dir)
     judged, new_inodes = restrict_update(fx.inodes(p), fx.blocks(p), fx.edges(p), changes)
