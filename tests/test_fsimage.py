@@ -85,6 +85,8 @@ def test_walks(parsed):
     usage = {r.id: (r.files, r.bytes, r.direct_children)
              for r in fsimage.directory_usage(walk, blocks, edges).where("image_id = 1").collect()}
     assert usage == {16385: (6, 157, 3), 16388: (4, 7, 4), 16392: (1, 0, 1)}
+    from tidewater.sources.fsimage_walk import directory_usage_documents
+    assert rows(directory_usage_documents(parsed)) == rows(fsimage.directory_usage(walk, blocks, edges))
     ns = {r.path: (r.parent, r.type) for r in fsimage.image_namespace(walk).where("image_id = 1").collect()}
     assert ns["/d/e"] == ("/d", "DIR") and "/" not in ns and len(ns) == 8
     from tidewater.sources.fsimage_walk import walk_documents
@@ -96,6 +98,9 @@ def test_walks_agree_on_tables(spark, odd_dir):
     from tidewater.sources.fsimage_walk import walk_documents
     by_joins = fsimage.walk_images(fx.inodes(parsed), fx.edges(parsed))
     assert rows(walk_documents(parsed)) == rows(by_joins)
+    from tidewater.sources.fsimage_walk import directory_usage_documents
+    relational = fsimage.directory_usage(by_joins, fx.blocks(parsed), fx.edges(parsed))
+    assert rows(directory_usage_documents(parsed)) == rows(relational)
 
 
 def test_cascade_delete_and_restrict(parsed):

@@ -21,7 +21,7 @@ from tidewater.operators import integrity
 from tidewater.operators.tree import walk_from_roots
 from tidewater.session import new_output_dir, read_table, spread
 from tidewater.sources import fsimage_xml as fx
-from tidewater.sources.fsimage_walk import walk_documents
+from tidewater.sources.fsimage_walk import directory_usage_documents, walk_documents
 
 # Defaults a table definition gives to omitted columns.
 DEFAULT_REPLICATION = 1
@@ -275,8 +275,7 @@ def full_paths_job(spark, data_dir):
 
 
 def directory_usage_job(spark, data_dir):
-    p = parsed_images(spark, data_dir)
-    return directory_usage(walk_documents(p), fx.blocks(p), fx.edges(p))
+    return directory_usage_documents(parsed_images(spark, data_dir))
 
 
 def namespace_job(spark, data_dir):
