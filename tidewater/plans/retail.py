@@ -85,6 +85,29 @@ UNION ALL SELECT 'purchases', 'product', product, count(*) FROM purchases
   WHERE product NOT IN (SELECT name FROM products) GROUP BY 3
 UNION ALL SELECT 'laptops', 'name', name, count(*) FROM laptops WHERE name NOT IN (SELECT name FROM products) GROUP BY 3
 """
+CHECK_PRIMARY_KEY_SQL = """
+SELECT 'shoppers', [name], count(*) FROM shoppers GROUP BY name HAVING count(*) > 1 OR name IS NULL
+UNION ALL SELECT 'products', [name], count(*) FROM products GROUP BY name HAVING count(*) > 1 OR name IS NULL
+UNION ALL SELECT 'laptops', [name], count(*) FROM laptops GROUP BY name HAVING count(*) > 1 OR name IS NULL
+UNION ALL SELECT 'purchases', [buyer, seller, product], count(*) FROM purchases GROUP BY buyer, seller, product
+  HAVING count(*) > 1 OR buyer IS NULL OR seller IS NULL OR product IS NULL
+"""
+CASCADE_DELETE_SQL = """
+WITH gone AS (SELECT name FROM shoppers WHERE city IS NULL)
+SELECT 'shoppers', (SELECT count(*) FROM shoppers), (SELECT count(*) FROM gone)
+UNION ALL
+SELECT 'purchases', count(*), count(*) FILTER (WHERE buyer IN (SELECT name FROM gone) OR seller IN (SELECT name FROM gone))
+FROM purchases
+"""
+CASCADE_UPDATE_LANFORD_SQL = """
+WITH r AS (SELECT name AS old, upper(name) AS new FROM shoppers WHERE city = 'Lanford' AND upper(name) <> name),
+     clash AS (SELECT count(*) AS c FROM r
+               WHERE new IN (SELECT name FROM shoppers WHERE name NOT IN (SELECT old FROM r))
+                  OR new IN (SELECT new FROM r GROUP BY new HAVING count(*) > 1)),
+     eff AS (SELECT * FROM r WHERE (SELECT c FROM clash) = 0)
+SELECT coalesce(b.new, p.buyer), coalesce(s.new, p.seller), p.product, p.store, p.price
+FROM purchases p LEFT JOIN eff b ON p.buyer = b.old LEFT JOIN eff s ON p.seller = s.old
+"""
 
 
 def load(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
