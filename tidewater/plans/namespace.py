@@ -36,6 +36,54 @@ SELECT r.request_id, r.path, CASE WHEN n.type = 'FILE' THEN 'deleted' ELSE 'inva
 FROM ns_requests r LEFT JOIN ns_nodes n ON r.path = n.path WHERE r.op = 'rm'
 """
 
+# Shared DuckDB pieces: path validity and parent path.
+_DUCK_VALID = ("(path IS NOT NULL AND starts_with(path, '/') AND path <> '/' "
+               "AND NOT contains(path, '//') AND NOT ends_with(path, '/'))")
+_DUCK_PARENT = "coalesce(nullif(regexp_extract(path, '^(.*)/[^/]*$', 1), ''), '/')"
+
+REMOVE_DIRECTORIES_SQL = """
+SELECT r.request_id, r.path,
+       CASE WHEN n.type = 'DIR' AND NOT EXISTS (SELECT 1 FROM ns_nodes c WHERE c.parent = r.path) THEN 'deleted'
+            WHEN n.type = 'DIR' THEN 'not empty' ELSE 'invalid' END
+FROM ns_requests r LEFT JOIN ns_nodes n ON r.path = n.path WHERE r.op = 'rmdir'
+"""
+MKDIR_SQL = f"""
+WITH r AS (SELECT request_id, path, {_DUCK_VALID} AS valid, {_DUCK_PARENT} AS parent
+           FROM ns_requests WHERE op = 'mkdir')
+SELECT r.request_id, r.path,
+       CASE WHEN t.type = 'DIR' THEN 'exists'
+            WHEN t.type = 'FILE' OR NOT coalesce(r.valid, false) THEN 'invalid'
+            WHEN r.parent = '/' OR p.type = 'DIR' THEN 'created'
+            WHEN len(string_split(r.path, '/')) = 3 AND p.type IS NULL THEN 'created'
+            ELSE 'invalid' END
+FROM r LEFT JOIN ns_nodes t ON r.path = t.path LEFT JOIN ns_nodes p ON r.parent = p.path
+"""
+CREATE_FILES_SQL = f"""
+WITH q AS (SELECT request_id, path AS raw,
+                  CASE WHEN NOT contains(path, '/') THEN '/' || path ELSE path END AS path
+           FROM ns_requests WHERE op = 'create'),
+     r AS (SELECT request_id, raw, path, {_DUCK_VALID} AS valid, {_DUCK_PARENT} AS parent FROM q)
+SELECT r.request_id, r.raw,
+       CASE WHEN t.type IS NOT NULL THEN 'exists'
+            WHEN coalesce(r.valid, false) AND (r.parent = '/' OR p.type = 'DIR') THEN 'created'
+            ELSE 'invalid' END
+FROM r LEFT JOIN ns_nodes t ON r.path = t.path LEFT JOIN ns_nodes p ON r.parent = p.path
+"""
+LIST_SQL = """
+WITH j AS (SELECT l.request_id, l.path, coalesce(l.path = '/' OR n.type = 'DIR', false) AS is_dir
+           FROM ns_requests l LEFT JOIN ns_nodes n ON l.path = n.path WHERE l.op = 'ls')
+SELECT j.request_id, j.path, CASE WHEN c.type = 'DIR' THEN '/' || c.name ELSE c.name END,
+       CASE WHEN NOT j.is_dir THEN 'invalid' WHEN c.name IS NULL THEN 'empty' ELSE 'ok' END
+FROM j LEFT JOIN ns_nodes c ON j.is_dir AND c.parent = j.path
+"""
+PATH_PARTS_SQL = """
+WITH s AS (SELECT path, list_filter(string_split(path, '/'), lambda x: x <> '') AS segs FROM ns_nodes)
+SELECT path, CASE WHEN len(segs) <= 1 THEN '/' ELSE '/' || array_to_string(segs[1:len(segs) - 1], '/') END,
+       segs[len(segs)], segs[1], CAST(len(segs) AS INTEGER), split_part(segs[len(segs)], '.', 1),
+       starts_with(path, '/')
+FROM s
+"""
+
 
 def _lookup(nodes: DataFrame, prefix: str) -> DataFrame:
     return nodes.select(F.col("path").alias(f"{prefix}_path"), F.col("type").alias(f"{prefix}_type"))
