@@ -39,3 +39,29 @@ def test_typed_csv_round_trip(spark, tmp_path):
     back = src.read_typed_csv(spark, str(tmp_path / "csv"))
     expected = [tuple(None if v == "" else v for v in r) for r in parsed.select(*src.BOOK_COLUMNS).collect()]
     assert rows(back) == sorted(expected, key=repr)
+
+
+def test_split_matches_python_decoder(spark, small_dir):
+    import json
+
+    from tidewater.session import read_table
+    files = read_table(spark, small_dir, "book_files")
+    expected = []
+    for r in files.collect():
+        body, pos, ordinal = r.body, 0, 0
+        decoder = json.JSONDecoder()
+        while True:
+            while pos < len(body) and body[pos] in " \t\n\r":
+                pos += 1
+            if pos >= len(body):
+                break
+            try:
+                obj, pos = decoder.raw_decode(body, pos)
+            except json.JSONDecodeError:
+                break
+            ordinal += 1
+            expected.append((r.file_name, ordinal, obj.get("_id"), obj.get("title"), obj.get("isbn"),
+                             obj.get("authors"), obj.get("categories")))
+    parsed, _ = books.books_from_files(files)
+    got = parsed.select("file_name", "ordinal", "id", "title", "isbn", "authors", "categories")
+    assert rows(got) == sorted(expected, key=repr)

@@ -90,3 +90,35 @@ def test_flatten_round_trip(spark, nodes):
     flat = namespace.flatten_trees(spark.createDataFrame([(doc,)], "json string"))
     expected = nodes.where("path in ('/a', '/a/a.txt', '/a/b', '/a/b/c')")
     assert rows(flat) == rows(expected)
+
+
+def test_outline_matches_a_plain_walk(spark, small_dir):
+    import re
+    nodes = read_table(spark, small_dir, "ns_nodes")
+    table = [(r.path, r.parent, r.name, r.type) for r in nodes.collect()]
+    kids = {}
+    for path, parent, name, kind in table:
+        kids.setdefault(parent, []).append((name, path, kind))
+    legal = re.compile(r"^[^\W\d][\w.\-]*$")
+
+    def ok(name):
+        return bool(legal.match(name)) and not name.lower().startswith("xml") and all(
+            ch.isalnum() or ch in "_-." for ch in name)
+
+    expected = ["<root>"]
+
+    def visit(parent, depth):
+        for name, path, kind in sorted(kids.get(parent, []), key=lambda k: k[0]):
+            if not ok(name):
+                continue
+            if kind == "DIR":
+                expected.append("\t" * depth + f"<{name}>")
+                visit(path, depth + 1)
+                expected.append("\t" * depth + f"</{name}>")
+            else:
+                expected.append("\t" * depth + f"<{name}/>")
+
+    visit("/", 1)
+    expected.append("</root>")
+    lines, _ = namespace.outline_lines(nodes)
+    assert [r.line for r in lines.orderBy("line_no").collect()] == expected
