@@ -40,7 +40,8 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.conf.get("spark.master", "")
+    return master.startswith("local")
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -50,14 +51,22 @@ def work_dir(spark: SparkSession) -> str:
     Only a local session without one gets a fresh temporary folder, which is then
     also registered as the checkpoint folder.
     """
-    sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session exposes no SparkContext
+        sc = None
+    if not base and sc is not None:
+        base = sc.getCheckpointDir()
     if not base:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="tidewater-")
-        sc.setCheckpointDir(base)
-    elif not sc.getCheckpointDir():
+        if sc is not None:
+            sc.setCheckpointDir(base)
+        else:
+            spark.conf.set("spark.checkpoint.dir", base)
+    elif sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base.rstrip("/")
 
@@ -85,5 +94,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over the cluster's parallelism when its scan yields fewer
     partitions (e.g. a single-row-group file feeding CPU-heavy parsing). Large inputs
     already split into many partitions are returned unchanged, with no shuffle."""
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # no RDD view (remote session): leave partitioning to Spark
+        return df
+    return df if have >= want else df.repartition(want)
