@@ -68,6 +68,11 @@ def test_audits(parsed):
     assert fsimage.crowded_directories(inodes, edges, 3).count() == 0
 
 
+def test_owner_usage(parsed):
+    got = rows(fsimage.owner_usage(fx.inodes(parsed), fx.blocks(parsed)).where("image_id = 1"))
+    assert got == [(1, "u", 5, 157), (1, "u6", 1, 0)]
+
+
 def test_defaults(parsed):
     got = {r.id: (r.replication, r.preferred_block_size)
            for r in fsimage.inodes_with_defaults(parsed).where("image_id = 1").collect()}

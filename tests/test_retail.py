@@ -103,3 +103,13 @@ def test_xml_documents_and_xpath(spark):
     assert rows(purchases_table(parsed)) == [("ann", "bob", "p1", " HarborMart", None),
                                              ("ann", "cy", "p1", "Quill & Co", Decimal("10.50"))]
     assert [r.doc_buyer for r in quarantine(parsed, ["doc_buyer"]).collect()] == ["bad"]
+
+
+def test_store_revenue_merges_spellings(spark):
+    # made-up purchases under several spellings of two stores
+    p = spark.createDataFrame(
+        [("a", "b", "x", "HarborMart", Decimal("1.00")), ("a", "b", "y", " harbor mart", Decimal("2.50")),
+         ("a", "b", "z", "Quill &amp; Co", None), ("c", "b", "x", "Quill & Co", Decimal("4.00"))], PURCHASE)
+    got = {r.store_key: (r.purchases, r.priced, r.revenue, r.spellings) for r in retail.store_revenue(p).collect()}
+    assert got == {"harbormart": (2, 2, Decimal("3.50"), [" harbor mart", "HarborMart"]),
+                   "quill&co": (2, 1, Decimal("4.00"), ["Quill & Co", "Quill &amp; Co"])}

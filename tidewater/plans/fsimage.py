@@ -130,6 +130,18 @@ def inodes_with_defaults(parsed: DataFrame) -> DataFrame:
     return rows.select("image_id", *typed.values())
 
 
+def owner_usage(inodes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per image and owner (first field of ``owner:group:mode``): number of files and
+    bytes of their blocks. Blocks are summed per file before the join, so the join
+    sees one row per file."""
+    files = inodes.where(F.col("type") == "FILE").select(
+        "image_id", "id", F.substring_index(F.col("permission"), ":", 1).alias("owner"))
+    per_file = blocks.groupBy("image_id", F.col("inumber").alias("id")).agg(F.sum("num_bytes").alias("bytes"))
+    joined = files.join(per_file, ["image_id", "id"], "left")
+    return (joined.groupBy("image_id", "owner")
+            .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")))
+
+
 # ------------------------------------------------------------------ tree walks
 
 def walk_images(inodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -266,6 +278,11 @@ def crowded_directories_job(spark, data_dir, k: int = 2):
     return crowded_directories(fx.inodes(p), fx.edges(p), k)
 
 
+def owner_usage_job(spark, data_dir):
+    p = parsed_images(spark, data_dir)
+    return owner_usage(fx.inodes(p), fx.blocks(p))
+
+
 def inodes_with_defaults_job(spark, data_dir):
     return inodes_with_defaults(parsed_images(spark, data_dir))
 

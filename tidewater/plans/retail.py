@@ -7,7 +7,7 @@ skewed, so every count per buyer is a partial aggregation before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import integrity
@@ -184,6 +184,21 @@ def phone_contains(shoppers: DataFrame, text: str) -> DataFrame:
     return shoppers.where(F.col("phone").contains(text)).select("name")
 
 
+def canonical_store(store: Column) -> Column:
+    """Store key: entities decoded, lower case, blanks removed ('Quill &amp; Co' and
+    ' quill & co' both give 'quill&co')."""
+    decoded = F.replace(store, F.lit("&amp;"), F.lit("&"))
+    return F.regexp_replace(F.lower(decoded), r"\s+", "")
+
+
+def store_revenue(purchases: DataFrame) -> DataFrame:
+    """Per canonical store: purchase rows, priced rows, revenue and the spellings seen."""
+    keyed = purchases.withColumn("store_key", canonical_store(F.col("store")))
+    return (keyed.groupBy("store_key")
+            .agg(F.count(F.lit(1)).alias("purchases"), F.count("price").alias("priced"),
+                 F.sum("price").alias("revenue"), F.sort_array(F.collect_set("store")).alias("spellings")))
+
+
 def purchase_enrichment(purchases: DataFrame, shoppers: DataFrame, products: DataFrame,
                         laptops: DataFrame) -> DataFrame:
     """Every purchase with buyer city, maker, category and laptop OS (left joins)."""
@@ -265,6 +280,10 @@ def phone_contains_job(spark, data_dir, text="123"):
     return phone_contains(read_table(spark, data_dir, "shoppers"), text)
 
 
+def store_revenue_job(spark, data_dir):
+    return store_revenue(read_table(spark, data_dir, "purchases"))
+
+
 def purchase_enrichment_job(spark, data_dir):
     t = load(spark, data_dir)
     return purchase_enrichment(t["purchases"], t["shoppers"], t["products"], t["laptops"])
