@@ -48,3 +48,22 @@ def test_path_helpers(spark):
     assert [r[1] for r in got][:2] == ["/", "/a"]
     names = spark.createDataFrame([("a.b-c_1",), ("_x",), ("1a",), ("xml_a",), ("XmLb",), ("a b",), ("notes_ü",)], "n string")
     assert [r[0] for r in names.select(is_xml_name(F.col("n"))).collect()] == [True, True, False, False, False, False, True]
+
+
+def test_carry_before_matches_brute_force(spark):
+    import random
+
+    from tidewater.operators.asof import carry_before
+    rng = random.Random(5)
+    # made-up events with one hot key, over more partitions than keys
+    events = [(rng.choice("aaaaaaaabc"), rng.randint(0, 200), rng.randint(1, 9)) for _ in range(800)]
+    events = list({(k, o): (k, o, v) for k, o, v in events}.values())
+    lookups = [(rng.choice("aaaaaaaabd"), rng.randint(0, 200), i) for i in range(300)]
+    ev = spark.createDataFrame(events, "key string, order int, value int").repartition(6)
+    lk = spark.createDataFrame(lookups, "key string, order int, lookup_id int")
+    last = dict(carry_before(ev, lk, "last").collect())
+    total = dict(carry_before(ev, lk, "sum").collect())
+    for k, o, i in lookups:
+        prior = sorted((eo, v) for ek, eo, v in events if ek == k and eo < o)
+        assert last[i] == (prior[-1][1] if prior else None)
+        assert total[i] == sum(v for _, v in prior)
