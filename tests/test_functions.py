@@ -67,3 +67,20 @@ def test_carry_before_matches_brute_force(spark):
         prior = sorted((eo, v) for ek, eo, v in events if ek == k and eo < o)
         assert last[i] == (prior[-1][1] if prior else None)
         assert total[i] == sum(v for _, v in prior)
+
+
+def test_number_rows_is_consecutive_across_partitions(spark):
+    from tidewater.operators.ordering import number_rows
+    df = spark.range(5000).repartition(9).withColumn("k", (F.col("id") * 7919) % 1000)
+    numbered = number_rows(df, [F.col("k"), F.col("id")], "n").collect()
+    by_number = [r.id for r in sorted(numbered, key=lambda r: r.n)]
+    assert [r.n for r in sorted(numbered, key=lambda r: r.n)] == list(range(1, 5001))
+    assert by_number == [r.id for r in df.orderBy("k", "id").collect()]
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from tidewater.session import spread
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(100).repartition(8)
+    assert spread(wide, 4) is wide
