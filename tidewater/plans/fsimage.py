@@ -103,13 +103,17 @@ def directory_child_counts(inodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def crowded_directories(inodes: DataFrame, edges: DataFrame, k: int) -> DataFrame:
-    """Parents with more than ``k`` direct children of type FILE."""
-    files = inodes.where(F.col("type") == "FILE").select("image_id", F.col("id").alias("child"))
-    counts = (edges.join(files, ["image_id", "child"])
-              .groupBy("image_id", F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("num_files"))
+    """Parents with more than ``k`` direct children of type FILE.
+
+    Both joins use the same inode projection and the FILE test sits in the aggregate,
+    so Spark shuffles (and parses) the inodes once and reuses that exchange.
+    """
+    ino = inodes.select("image_id", "id", "type", "name")
+    children = edges.select("image_id", "parent", F.col("child").alias("id")).join(ino, ["image_id", "id"])
+    counts = (children.groupBy("image_id", F.col("parent").alias("id"))
+              .agg(F.count_if(F.col("type") == "FILE").alias("num_files"))
               .where(F.col("num_files") > k))
-    return counts.join(inodes.select("image_id", "id", "name"), ["image_id", "id"]).select(
-        "image_id", "id", "name", "num_files")
+    return counts.join(ino, ["image_id", "id"]).select("image_id", "id", "name", "num_files")
 
 
 def inodes_with_defaults(parsed: DataFrame) -> DataFrame:
