@@ -142,3 +142,73 @@ def test_load_is_all_or_nothing_and_rerunnable(spark, parsed, tmp_path):
     assert spark.sql("SELECT count(*) FROM loaded_edges").first()[0] == 8
     reasons = {r.image_id: r.reason for r in spark.table("loaded_quarantine").collect()}
     assert reasons == {2: "malformed XML", 3: "name too long"}
+
+
+def _standard_parse(images):
+    """Shred image documents with the Python standard XML parser."""
+    import xml.etree.ElementTree as ET
+
+    def text(el, tag):
+        child = el.find(tag)
+        return "" if child is None or child.text is None else child.text.strip(" \t\n\r")
+
+    def num(el, tag):
+        value = text(el, tag)
+        return int(value) if value else 0
+
+    inodes, blocks, edges = [], [], []
+    for image_id, xml in images:
+        try:
+            root = ET.fromstring(xml)
+        except ET.ParseError:
+            continue
+        section = root.find("INodeSection")
+        for inode in ([] if section is None else section.findall("inode")):
+            inodes.append((image_id, num(inode, "id"), text(inode, "type"), text(inode, "name"),
+                           num(inode, "replication"), num(inode, "mtime"), num(inode, "atime"),
+                           num(inode, "preferredBlockSize"), text(inode, "permission")))
+            holder = inode.find("blocks")
+            for block in ([] if holder is None else holder.findall("block")):
+                blocks.append((image_id, num(block, "id"), num(inode, "id"), num(block, "genstamp"),
+                               num(block, "numBytes")))
+        dirs = root.find("INodeDirectorySection")
+        for d in ([] if dirs is None else dirs.findall("directory")):
+            for child in d.findall("child"):
+                edges.append((image_id, num(d, "parent"), int(child.text.strip())))
+    return inodes, blocks, edges
+
+
+def test_shredding_matches_standard_parser(spark, odd_dir):
+    from tidewater.session import read_table
+    images = read_table(spark, odd_dir, "fs_images")
+    parsed = fx.parse_images(images)
+    inodes, blocks, edges = _standard_parse([(r.image_id, r.xml) for r in images.collect()])
+    assert rows(fx.inodes(parsed)) == sorted(inodes, key=repr)
+    assert rows(fx.blocks(parsed)) == sorted(blocks, key=repr)
+    assert rows(fx.edges(parsed)) == sorted(edges, key=repr)
+
+
+def test_defaults_match_standard_parser(spark, odd_dir):
+    import xml.etree.ElementTree as ET
+
+    from tidewater.session import read_table
+    images = read_table(spark, odd_dir, "fs_images")
+    expected = []
+    for r in images.collect():
+        try:
+            root = ET.fromstring(r.xml)
+        except ET.ParseError:
+            continue
+        section = root.find("INodeSection")
+        for inode in ([] if section is None else section.findall("inode")):
+            def pick(tag, default):
+                el = inode.find(tag)
+                if el is None:
+                    return default
+                value = (el.text or "").strip(" \t\n\r")
+                return int(value) if value else None
+            expected.append((r.image_id, int(inode.find("id").text.strip()),
+                             pick("replication", 1), pick("preferredBlockSize", 134217728)))
+    got = fsimage.inodes_with_defaults(fx.parse_images(images)).select(
+        "image_id", "id", "replication", "preferred_block_size")
+    assert rows(got) == sorted(expected, key=repr)
