@@ -65,3 +65,56 @@ def test_split_matches_python_decoder(spark, small_dir):
     parsed, _ = books.books_from_files(files)
     got = parsed.select("file_name", "ordinal", "id", "title", "isbn", "authors", "categories")
     assert rows(got) == sorted(expected, key=repr)
+
+
+def test_export_cells_match_python_json(spark, odd_dir):
+    import datetime as dt
+    import json
+
+    from tidewater.session import read_table
+    files = read_table(spark, odd_dir, "book_files")
+    parsed, _ = books.books_from_files(files)
+    cells = {(r.file_name, r.ordinal): r for r in src.export_cells(parsed).collect()}
+    instants = {(r.file_name, r.ordinal): r.published_at for r in parsed.collect()}
+
+    def text(v):
+        if v is None:
+            return ""
+        return f'"{v}"' if "," in v else v
+
+    def tagged(items):
+        return "" if items is None else json.dumps([{"S": x} for x in items], separators=(",", ":"),
+                                                   ensure_ascii=False)
+
+    decoder = json.JSONDecoder()
+    checked = 0
+    for r in files.collect():
+        body, pos, ordinal = r.body, 0, 0
+        while True:
+            while pos < len(body) and body[pos] in " \t\n\r":
+                pos += 1
+            if pos >= len(body):
+                break
+            try:
+                obj, pos = decoder.raw_decode(body, pos)
+            except json.JSONDecodeError:
+                break
+            ordinal += 1
+            got = cells[(r.file_name, ordinal)]
+            date_text = (obj.get("publishedDate") or {}).get("$date")
+            expected_date = "" if date_text is None else json.dumps(
+                {"$date": {"S": date_text}}, separators=(",", ":"), ensure_ascii=False)
+            assert got.authors == tagged(obj.get("authors"))
+            assert got.categories == tagged(obj.get("categories"))
+            assert got.published_date == expected_date
+            assert got.title == text(obj.get("title"))
+            assert got.long_description == text(obj.get("longDescription"))
+            assert got.short_description == text(obj.get("shortDescription"))
+            assert got.isbn == text(obj.get("isbn"))
+            assert got.page_count == ("" if obj.get("pageCount") is None else str(obj["pageCount"]))
+            if date_text is not None:
+                instant = dt.datetime.strptime(date_text, "%Y-%m-%dT%H:%M:%S.%f%z")
+                # collected timestamps are naive local times of this process
+                assert instants[(r.file_name, ordinal)].timestamp() == instant.timestamp()
+            checked += 1
+    assert checked == len(cells)
