@@ -20,9 +20,11 @@ def test_split_and_parse(spark):
     assert set(got) == {("a.json", 1), ("a.json", 2), ("b.json", 1)}
     one = got[("a.json", 1)]
     assert one.title == 'A {b} "c"' and one.isbn == "0012345678" and one.authors == ["X, Y", ""]
-    assert one.categories == [] and one.published_at == dt.datetime(2011, 6, 3, 7, 0)
+    utc = dt.timezone.utc
+    assert one.categories == [] and one.published_at.timestamp() == dt.datetime(2011, 6, 3, 7, 0, tzinfo=utc).timestamp()
     two = got[("a.json", 2)]
-    assert two.title is None and two.isbn == "" and two.published_at == dt.datetime(2011, 1, 14, 8, 30)
+    assert two.title is None and two.isbn == ""
+    assert two.published_at.timestamp() == dt.datetime(2011, 1, 14, 8, 30, tzinfo=utc).timestamp()
     assert rows(cut) == [("b.json", 1, 27)]
 
 
