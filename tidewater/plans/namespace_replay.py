@@ -21,6 +21,8 @@ is 'invalid'. Order is requested_at, then request_id.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from tidewater.plans.namespace import NODE_COLUMNS
 from tidewater.session import new_output_dir, read_table
 
 ABSENT = "NONE"
+log = logging.getLogger(__name__)
 
 
 def _prepare(requests: DataFrame) -> DataFrame:
@@ -129,7 +132,9 @@ def replay(nodes: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]
     empty_events = spark.createDataFrame([], "key string, order bigint, value string")
     empty_deltas = spark.createDataFrame([], "key string, order bigint, value bigint")
     decided = _decide(_views(reqs, nodes, empty_events, empty_deltas)).checkpoint()
+    passes = 1
     while True:
+        passes += 1
         events, deltas = _changes(decided)
         events, deltas = events.checkpoint(), deltas.checkpoint()
         again = _decide(_views(reqs, nodes, events, deltas)).checkpoint()
@@ -138,6 +143,7 @@ def replay(nodes: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]
         decided = again
         if moved.isEmpty():
             break
+    log.info("request log replay settled after %d passes", passes)
     events, _ = _changes(decided)
     final = events.groupBy("key").agg(F.max_by("value", "order").alias("state"), F.max("order").alias("order"))
     contents = decided.where((F.col("op") == "create") & (F.col("outcome") == "created")).select(
