@@ -239,10 +239,20 @@ def restrict_update(inodes: DataFrame, blocks: DataFrame, edges: DataFrame,
     judged = integrity.refused_references(
         changes.select("image_id", "old_id", "new_id").distinct(), "old_id",
         [(blocks, "inumber"), (edges, "parent"), (edges, "child")], ["image_id"])
-    accepted = judged.where("accepted").select("image_id", F.col("old_id").alias("id"), "new_id")
-    new_inodes = (inodes.join(accepted, ["image_id", "id"], "left")
-                  .withColumn("id", F.coalesce(F.col("new_id"), F.col("id"))).select(*fx.INODE_COLUMNS))
-    return judged.select("image_id", "old_id", "new_id", "accepted"), new_inodes
+    judged = judged.select("image_id", "old_id", "new_id", "accepted")
+    return judged, apply_accepted(inodes, judged)
+
+
+def apply_accepted(inodes: DataFrame, decisions: DataFrame) -> DataFrame:
+    accepted = decisions.where("accepted").select("image_id", F.col("old_id").alias("id"), "new_id")
+    return (inodes.join(accepted, ["image_id", "id"], "left")
+            .withColumn("id", F.coalesce(F.col("new_id"), F.col("id"))).select(*fx.INODE_COLUMNS))
+
+
+def shredded_tables(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Inode, block and edge rows checkpointed once, for jobs that use them several
+    times: the documents are parsed once per table instead of once per use."""
+    return fx.inodes(parsed).checkpoint(), fx.blocks(parsed).checkpoint(), fx.edges(parsed).checkpoint()
 
 
 # ------------------------------------------------------------------ jobs
@@ -309,8 +319,10 @@ def cascade_delete_job(spark: SparkSession, data_dir: str, suffix: str = ".log",
     their blocks and edges; write the three new tables and return the report."""
     out_dir = out_dir or new_output_dir(spark, "fsimage_cascade_delete")
     p = parsed_images(spark, data_dir)
+    inodes, blocks, edges = shredded_tables(p)
+    images = fx.well_formed(p).select("image_id")
     report, kept_inodes, kept_blocks, kept_edges = cascade_delete(
-        fx.well_formed(p), fx.inodes(p), fx.blocks(p), fx.edges(p), F.col("name").endswith(suffix))
+        images, inodes, blocks, edges, F.col("name").endswith(suffix))
     kept_inodes.write.parquet(f"{out_dir}/inodes")
     kept_blocks.write.parquet(f"{out_dir}/blocks")
     kept_edges.write.parquet(f"{out_dir}/edges")
@@ -321,8 +333,8 @@ def restrict_update_job(spark: SparkSession, data_dir: str, changes: DataFrame,
                         out_dir: str | None = None) -> DataFrame:
     """Decide id changes, write the inode table with accepted ones, return the decisions."""
     out_dir = out_dir or new_output_dir(spark, "fsimage_restrict_update")
-    p = parsed_images(spark, data_dir)
-    judged, new_inodes = restrict_update(fx.inodes(p), fx.blocks(p), fx.edges(p), changes)
+    inodes, blocks, edges = shredded_tables(parsed_images(spark, data_dir))
+    judged, _ = restrict_update(inodes, blocks, edges, changes)
     judged = judged.checkpoint()
-    new_inodes.write.parquet(f"{out_dir}/inodes")
+    apply_accepted(inodes, judged).write.parquet(f"{out_dir}/inodes")
     return judged
