@@ -16,3 +16,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tokenizers_dir():
     return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    return os.environ["TEST_DATA_DIR"]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from tidewater.executor import ship_by_value
+from tidewater.llm.batches import map_batches
 from tidewater.session import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,16 +39,12 @@ def load_encoding(rank_file: str):
 
 def _encode(frame: DataFrame, text: str, rank_file: str) -> DataFrame:
     """Replace column ``text`` (last) by ``ids``."""
-    kept = [c for c in frame.columns if c != text]
+    def start():
+        encode = load_encoding(rank_file).encode_to_numpy
+        return lambda batch: (None, {"ids": [np.asarray(encode(t), "<u4").tobytes()
+                                             for t in batch.column(text).to_pylist()]})
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(rank_file)
-        for batch in batches:
-            ids = [np.asarray(encoding.encode_to_numpy(t), "<u4").tobytes() for t in batch[text]]
-            yield batch[kept].assign(ids=ids)
-
-    schema = frame.select(*kept, F.lit(b"").alias("ids")).schema
-    return frame.mapInPandas(encode, schema)
+    return map_batches(frame, [c for c in frame.columns if c != text], {"ids": "binary"}, start)
 
 
 def _with_cuts(chunks: DataFrame, chunk: int) -> DataFrame:

@@ -5,15 +5,14 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.executor import ship_by_value
+from tidewater.llm.batches import map_batches
 from tidewater.session import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -69,20 +68,24 @@ def token_pieces(documents: DataFrame, key: str, text: str, tokenizer_file: str,
     little-endian unsigned 32-bit numbers). A null or empty text is one piece of
     ``end_id``; equal rows each give their pieces.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         encode, end, size = WordEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes(), 4 * length
-        for batch in batches:
-            rows = []
-            for document, content in zip(batch["key"], batch["text"]):
+
+        def cut(batch):
+            rows, starts, pieces = [], [], []
+            for row, content in enumerate(batch.column("text").to_pylist()):
                 ids = encode(content) + end
-                rows += [(document, at // size, at // 4, len(ids[at:at + size]) // 4, ids[at:at + size])
-                         for at in range(0, len(ids), size)]
-            yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids"]).astype({"key": batch["key"].dtype})
+                for at in range(0, len(ids), size):
+                    rows.append(row)
+                    starts.append(at // 4)
+                    pieces.append(ids[at:at + size])
+            return rows, {"piece": [s // length for s in starts], "start": starts,
+                          "length": [len(p) // 4 for p in pieces], "ids": pieces}
+
+        return cut
 
-    texts = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    kind = texts.schema["key"].dataType.simpleString()
-    return (texts.mapInPandas(cut, f"key {kind}, piece int, start long, length long, ids binary")
-            .withColumnRenamed("key", key))
+    texts = documents.select(key, F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return map_batches(texts, [key], {"piece": "int", "start": "long", "length": "long", "ids": "binary"}, start)
 
 
 class OpenSequences:
@@ -132,16 +135,19 @@ def pack(pieces: DataFrame, order: list[str], length: int = SEQUENCE_LENGTH,
     and a hash of them fix, so a repeated task gives the same result. Within a batch long
     pieces go first and short ones fill the gaps. No pieces give no sequences.
     """
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         sequences = OpenSequences(length, open_sequences, TaskContext.get().partitionId() << 33)
-        for batch in batches:
-            batch = batch.iloc[np.argsort(-batch["length"].to_numpy(), kind="stable")]
-            places = [sequences.place(n) for n in batch["length"].tolist()]
-            yield batch.assign(sequence_id=[s for s, _ in places], offset=[o for _, o in places])
+
+        def place(batch):
+            lengths = batch.column("length").to_numpy()
+            rows = np.argsort(-lengths, kind="stable")
+            places = [sequences.place(n) for n in lengths[rows].tolist()]
+            return rows, {"sequence_id": [s for s, _ in places], "offset": [o for _, o in places]}
+
+        return place
 
     mixed = pieces.repartition(*order).sortWithinPartitions(F.xxhash64(*order), *order)
-    return mixed.mapInPandas(place, pieces.withColumns(
-        {"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema)
+    return map_batches(mixed, pieces.columns, {"sequence_id": "long", "offset": "long"}, start)
 
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

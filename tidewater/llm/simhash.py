@@ -10,15 +10,14 @@ covering radius plus that distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.executor import ship_by_value
+from tidewater.llm.batches import map_batches
 from tidewater.llm.components import connected_components
 from tidewater.session import read_table, work_dir
 
@@ -49,13 +48,11 @@ def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(documents: DataFrame, key: str, text: str, words: int = SHINGLE_WORDS) -> DataFrame:
     """(``key``, fingerprint) for every row; a null text counts as empty."""
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[["key"]].assign(fingerprint=[fingerprint(t, words) for t in batch["text"]])
+    def start():
+        return lambda batch: (None, {"fingerprint": [fingerprint(t, words) for t in batch.column("text").to_pylist()]})
 
-    texts = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInPandas(hashed, f"key {kind}, fingerprint long").withColumnRenamed("key", key)
+    texts = documents.select(key, F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return map_batches(texts, [key], {"fingerprint": "long"}, start)
 
 
 def error_patterns(most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,14 +94,12 @@ def anchors(prints: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
 
 def near_pairs(prints: DataFrame, bits: int = MOST_BITS) -> DataFrame:
     """Pairs (a, b), a < b, of distinct values of ``fingerprint`` at most ``bits`` apart."""
-    def copied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = batch["fingerprint"].to_numpy()
-            row, anchor = anchors(values, (bits + 1) // 2)
-            yield pd.DataFrame({"anchor": anchor, "fingerprint": values[row]})
-
-    at_anchors = (prints.where("fingerprint is not null").select("fingerprint").distinct()
-                  .mapInPandas(copied, "anchor long, fingerprint long"))
+    def copied(batch):
+        rows, anchor = anchors(batch.column("fingerprint").to_numpy(), (bits + 1) // 2)
+        return rows, {"anchor": anchor}
+
+    at_anchors = map_batches(prints.where("fingerprint is not null").select("fingerprint").distinct(),
+                             ["fingerprint"], {"anchor": "long"}, lambda: copied)
     left, right = (at_anchors.withColumnRenamed("fingerprint", name) for name in ("a", "b"))
     return (left.join(right, "anchor").where((F.col("a") < F.col("b")) & (F.expr("bit_count(a ^ b)") <= bits))
             .select("a", "b").distinct())

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.executor import ship_by_value
+from tidewater.llm.batches import map_batches
 from tidewater.session import read_table
 
 PIECE_FILE = "piece_bpe_32k.model"
@@ -82,14 +81,12 @@ class TokenCounter:
 
 def count_tokens(documents: DataFrame, key: str, text: str, piece_file: str) -> DataFrame:
     """One row (``key``, n_tokens) per input row; null and empty texts have 0 tokens."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         counter = TokenCounter(load_pieces(piece_file))
-        for batch in batches:
-            yield batch[["key"]].assign(n_tokens=[counter(t) for t in batch["text"]])
+        return lambda batch: (None, {"n_tokens": [counter(t) for t in batch.column("text").to_pylist()]})
 
-    texts = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInPandas(count, f"key {kind}, n_tokens long").withColumnRenamed("key", key)
+    texts = documents.select(key, F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return map_batches(texts, [key], {"n_tokens": "long"}, start)
 
 
 def token_counts_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
