@@ -1,8 +1,6 @@
-import glob
 import os
 import sys
 
-import duckdb
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -33,14 +31,3 @@ def small_dir(data_root):
 def odd_dir(data_root):
     odd = os.path.join(data_root, "odd")
     return odd if os.path.isdir(odd) else os.path.join(data_root, "sf0.01")
-
-
-def duck(folder):
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM '{path}'")
-    return con
-
-
-def rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import rows
+from table_helpers import rows
 from tidewater.plans import books
 from tidewater.sources import books as src
 

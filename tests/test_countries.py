@@ -1,4 +1,4 @@
-from conftest import rows
+from table_helpers import rows
 from tidewater.operators import keys
 from tidewater.plans import countries
 from tidewater.session import read_table, table_path

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from table_helpers import rows
 from tidewater.plans import fsimage, fsimage_load
 from tidewater.sources import fsimage_xml as fx
 

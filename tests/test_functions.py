@@ -69,18 +69,28 @@ def test_carry_before_matches_brute_force(spark):
         assert total[i] == sum(v for _, v in prior)
 
 
-def test_number_rows_is_consecutive_across_partitions(spark):
+def test_numbers_and_carried_values_stay_exact_over_many_ranges(spark):
+    """Wide rows over several shuffle partitions, where two runs of a sort may cut differently."""
+    from tidewater.operators.asof import carry_before
     from tidewater.operators.ordering import number_rows
-    df = spark.range(5000).repartition(9).withColumn("k", (F.col("id") * 7919) % 1000)
-    numbered = number_rows(df, [F.col("k"), F.col("id")], "n").collect()
-    by_number = [r.id for r in sorted(numbered, key=lambda r: r.n)]
-    assert [r.n for r in sorted(numbered, key=lambda r: r.n)] == list(range(1, 5001))
-    assert by_number == [r.id for r in df.orderBy("k", "id").collect()]
-
-
-def test_spread_only_widens_narrow_inputs(spark):
-    from tidewater.session import spread
+    count = 2_000_000
+    wide = spark.range(count).select(((F.col("id") * 7919) % count).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+    numbered = number_rows(wide, ["k"], "n")
+    assert numbered.where("n = k + 1").count() == count
+    events = wide.where("k % 10 = 0").select((F.col("k") % 3).alias("key"), F.col("k").alias("order"), F.col("k").alias("value"))
+    lookups = wide.where("k % 10 = 5").select((F.col("k") % 3).alias("key"), F.col("k").alias("order"), F.col("k").alias("lookup_id"))
+    carried = carry_before(events, lookups)
+    # of the tens below k, the last one with k's remainder by 3 is 5, 15 or 25 below it
+    wrong = carried.where("lookup_id >= 30 and (carried is null or carried % 3 <> lookup_id % 3 or lookup_id - carried >= 30)")
+    assert carried.count() == count // 10 and wrong.count() == 0
+
+
+def test_inputs_are_dealt_out_only_on_request(spark):
+    from tidewater.session import INPUT_PARTITIONS, spread
     narrow = spark.range(100).coalesce(1)
-    assert spread(narrow, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(8)
-    assert spread(wide, 4) is wide
+    assert spread(narrow) is narrow
+    spark.conf.set(INPUT_PARTITIONS, "4")
+    try:
+        assert spread(narrow).rdd.getNumPartitions() == 4
+    finally:
+        spark.conf.unset(INPUT_PARTITIONS)

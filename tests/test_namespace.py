@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import duck, rows
+from table_helpers import duck, rows
 from tidewater.plans import namespace
 from tidewater.session import read_table
 

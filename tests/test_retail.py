@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, rows
+from table_helpers import duck, rows
 from tidewater.plans import retail
 from tidewater.session import read_table
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped whole to every task as a broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
+def splittable(side: DataFrame) -> DataFrame:
+    """``side`` with its rows dealt out evenly, for a join whose other side has hot keys.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger inputs stay a normal
-    join side, so Spark plans a shuffle join (with AQE skew splitting) instead."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    Spark splits a hot key over several tasks only where both sides were shuffled for the
+    join itself. A side that was grouped by the join key would be reused as it lies; dealt
+    out anew, it is shuffled again for the join, which costs one pass over this smaller side.
+    """
+    return side.hint("rebalance")

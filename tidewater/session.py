@@ -25,6 +25,9 @@ RECOMMENDED_CONF = {
 }
 
 
+INPUT_PARTITIONS = "spark.tidewater.inputPartitions"
+
+
 def build_session(app_name: str = "tidewater", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -92,13 +95,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's parallelism when its scan yields fewer
-    partitions (e.g. a single-row-group file feeding CPU-heavy parsing). Large inputs
-    already split into many partitions are returned unchanged, with no shuffle."""
-    try:
-        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:  # no RDD view (remote session): leave partitioning to Spark
-        return df
-    return df if have >= want else df.repartition(want)
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a raw input out to as many partitions as the setting
+    ``spark.tidewater.inputPartitions`` names; unchanged where it is unset.
+
+    Set it where few, unsplittable files (one row group each) feed costly parsing and
+    would otherwise keep most cores idle. It costs a shuffle of the raw rows."""
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
