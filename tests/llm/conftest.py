@@ -2,22 +2,7 @@ import os
 
 import pytest
 
-from tidewater.session import build_session
-
-
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    session = build_session(master="local[4]", shuffle_partitions=4,
-                            conf={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))})
-    session.sparkContext.setLogLevel("ERROR")
-    return session
-
 
 @pytest.fixture(scope="session")
 def tokenizers_dir():
     return os.environ["TOKENIZER_DIR"]
-
-
-@pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import splittable
 from tidewater.session import work_dir
 
 
@@ -13,7 +14,7 @@ def _to_least(pairs: DataFrame) -> DataFrame:
     before the shuffle, and the join has one row per u on one side, so a node with very
     many partners is never held in one place."""
     least = pairs.groupBy("u").agg(F.min("v").alias("least"))
-    return pairs.join(least.select("u", F.least("u", "least").alias("least")), "u")
+    return pairs.join(splittable(least.select("u", F.least("u", "least").alias("least"))), "u")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.executor import ship_by_value
 from tidewater.llm.batches import map_batches
+from tidewater.operators.joins import splittable
 from tidewater.session import read_table, work_dir
 
 LENGTH = 400
@@ -128,20 +129,20 @@ def remove_repeats(documents: DataFrame, text: str, length: int = LENGTH, window
                              content.alias("text"))
     anchors = _anchors(texts.where(F.col("n_bytes") >= length).select("text_id", "n_bytes", "text"), length, window)
     recurring = anchors.groupBy("core").count().where("count > 1").select("core")
-    hits = anchors.join(recurring, "core").checkpoint()
+    hits = anchors.join(splittable(recurring), "core").checkpoint()
 
     place = F.struct("text_id", "n_bytes", "first", "last")
     classes = hits.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
-    certain = hits.join(classes.where("n > 1").select("core", "whole"), ["core", "whole"]).select(
+    certain = hits.join(splittable(classes.where("n > 1").select("core", "whole")), ["core", "whole"]).select(
         "text_id", "n_bytes", F.col("first").alias("start"), (F.col("last") + length).alias("end")).distinct()
     edges = classes.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("fewest")).where(
         "kinds > 1 and fewest = 1").select("core")
-    ranges = (classes.join(edges, "core").groupBy("place.text_id", "place.n_bytes")
+    ranges = (splittable(classes).join(splittable(edges), "core").groupBy("place.text_id", "place.n_bytes")
               .agg(F.collect_list(F.struct(F.col("place.first").alias("first"), F.col("place.last").alias("last"),
                                            (F.col("n") == 1).alias("open"))).alias("ranges")))
-    strings = _strings(texts.join(ranges, ["text_id", "n_bytes"]), length)
+    strings = _strings(texts.join(splittable(ranges), ["text_id", "n_bytes"]), length)
     repeated = strings.groupBy("digest").count().where("count > 1").select("digest")
-    single = strings.where("open").join(repeated, "digest").select(
+    single = strings.where("open").join(splittable(repeated), "digest").select(
         "text_id", "n_bytes", F.col("at").alias("start"), (F.col("at") + length).alias("end"))
 
     spans = (certain.unionByName(single).groupBy("text_id", "n_bytes")
@@ -157,7 +158,7 @@ def remove_repeats(documents: DataFrame, text: str, length: int = LENGTH, window
             runs_text.append(" ".join(f"{a}-{b}" for a, b in runs))
         return None, {"kept": kept, "spans": runs_text}
 
-    return map_batches(texts.join(spans, ["text_id", "n_bytes"], "left"), [*others, "n_bytes"],
+    return map_batches(texts.join(splittable(spans), ["text_id", "n_bytes"], "left"), [*others, "n_bytes"],
                        {"kept": "binary", "spans": "string"}, lambda: cut)
 
 

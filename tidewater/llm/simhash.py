@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.executor import ship_by_value
 from tidewater.llm.batches import map_batches
 from tidewater.llm.components import connected_components
+from tidewater.operators.joins import splittable
 from tidewater.session import read_table, work_dir
 
 SHINGLE_WORDS = 3
@@ -119,7 +120,7 @@ def near_duplicates(documents: DataFrame, key: str, text: str, words: int = SHIN
                .withColumn("component", F.coalesce("component", "fingerprint")))
     names = classes.groupBy("component").agg(F.min("least").alias("component_id"))
     named = classes.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    return prints.join(splittable(named), "fingerprint").select(key, "fingerprint", "component_id")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.asof import carry_before
+from tidewater.operators.joins import splittable
 from tidewater.session import read_table
 
 # host, path, verdict
@@ -73,7 +74,7 @@ def judge(urls: DataFrame, rules: DataFrame, default: str = "allow") -> DataFram
     fitting = F.array_max(F.filter("carried", lambda r: F.col("lookup_id.at").startswith(r["key"])))
     found = (carried.select("lookup_id.host", "lookup_id.path", fitting.alias("best"))
              .groupBy("host", "path").agg(F.max("best").alias("best")))
-    return (urls.join(found, ["host", "path"], "left")
+    return (urls.join(splittable(found), ["host", "path"], "left")
             .select(*[urls[c] for c in urls.columns if c not in ("host", "path")], "host", "path",
                     F.col("best.rule").alias("rule"),
                     F.coalesce(F.col("best.verdict"), F.lit(default)).alias("verdict")))
