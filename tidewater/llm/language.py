@@ -30,7 +30,7 @@ SAMPLE_CHARS = 20_000
 EPOCHS = 3
 RATE = 0.3
 BLOCK = 64
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
 
 
 @dataclass

@@ -54,7 +54,7 @@ class WordEncoder:
         return ids
 
     def __call__(self, text: str) -> bytes:
-        if len(self.words) > 500_000:  # bounds memory; words are encoded anew when met again
+        if len(self.words) > 250_000:  # bounds memory; words are encoded anew when met again
             self.words, self.parts = {}, {}
         known = self.words
         return b"".join([known[w] if w in known else self.word(w) for w in text.replace("\n", " ").split(" ")])
