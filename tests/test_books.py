@@ -7,7 +7,7 @@ from tidewater.sources import books as src
 # Made-up book records: braces and quotes inside strings, objects with nothing between
 # them, an absent title, an empty category, and a file cut off mid-object.
 BODY_A = ('{"_id": 1, "title": "A {b} \\"c\\"", "isbn": "0012345678", "pageCount": 3,\n'
-          ' "publishedDate": {"$date": "2011-06-03T00:00:00.000-0700"}, "authors": ["X, Y", ""], "categories": []}'
+          ' "publishedDate": {"$date": "2013-02-19T00:00:00.000-0700"}, "authors": ["X, Y", ""], "categories": []}'
           '{"_id": 2, "isbn": "", "publishedDate": {"$date": "2011-01-14T10:00:00.000+0130"},'
           ' "shortDescription": "a, b", "categories": [""]}\n\n')
 BODY_B = '{"_id": 3, "title": "ok"}  {"_id": 4, "title": "cut'
@@ -21,7 +21,7 @@ def test_split_and_parse(spark):
     one = got[("a.json", 1)]
     assert one.title == 'A {b} "c"' and one.isbn == "0012345678" and one.authors == ["X, Y", ""]
     utc = dt.timezone.utc
-    assert one.categories == [] and one.published_at.timestamp() == dt.datetime(2011, 6, 3, 7, 0, tzinfo=utc).timestamp()
+    assert one.categories == [] and one.published_at.timestamp() == dt.datetime(2013, 2, 19, 7, 0, tzinfo=utc).timestamp()
     two = got[("a.json", 2)]
     assert two.title is None and two.isbn == ""
     assert two.published_at.timestamp() == dt.datetime(2011, 1, 14, 8, 30, tzinfo=utc).timestamp()
@@ -33,7 +33,7 @@ def test_typed_csv_round_trip(spark, tmp_path):
     parsed, _ = books.books_from_files(files)
     cells = {r.ordinal: r for r in src.export_cells(parsed).where("file_name = 'a.json'").collect()}
     assert cells[1].authors == '[{"S":"X, Y"},{"S":""}]' and cells[1].categories == "[]"
-    assert cells[1].published_date == '{"$date":{"S":"2011-06-03T00:00:00.000-0700"}}'
+    assert cells[1].published_date == '{"$date":{"S":"2013-02-19T00:00:00.000-0700"}}'
     assert cells[2].short_description == '"a, b"' and cells[2].title == ""
     src.write_typed_csv(src.export_cells(parsed), str(tmp_path / "csv"))
     header = spark.read.text(str(tmp_path / "csv")).first().value
@@ -120,3 +120,14 @@ def test_export_cells_match_python_json(spark, odd_dir):
                 assert instants[(r.file_name, ordinal)].timestamp() == instant.timestamp()
             checked += 1
     assert checked == len(cells)
+
+
+def test_keyed_table_keeps_the_last_record_whole(spark, tmp_path):
+    from tidewater.plans import books
+    files = [("b.json", '{"_id": 1, "title": "late"}{"title": "no id"}'),
+             ("a.json", '{"_id": 1, "title": "early", "isbn": "5"}{"_id": 2}{"_id": 2, "isbn": "7"}')]
+    spark.createDataFrame(files, "file_name string, body string").write.parquet(str(tmp_path / "book_files.parquet"))
+    found = books.keyed_table_job(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted((r.id, r.file_name, r.title, r.isbn) for r in found.collect()) == [
+        (1, "b.json", "late", None), (2, "a.json", None, "7")]
+    assert spark.read.parquet(str(tmp_path / "out" / "without_id")).count() == 1

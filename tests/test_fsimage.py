@@ -56,10 +56,10 @@ def test_shredding(parsed):
 
 
 def test_audits(parsed):
-    inodes, blocks, edges = fx.inodes(parsed), fx.blocks(parsed), fx.edges(parsed)
+    inodes, edges = fx.inodes(parsed), fx.edges(parsed)
     assert rows(fsimage.latest_files(parsed).where("image_id = 1")) == [(1, 16386, "a&b.txt"), (1, 16387, "big.log")]
     assert rows(fsimage.permission_six(inodes).where("image_id = 1")) == [(1, 16386, "a&b.txt")]
-    assert rows(fsimage.file_blocks(inodes, blocks).where("image_id = 1")) == [
+    assert rows(fsimage.file_blocks(parsed).where("image_id = 1")) == [
         (1, 16387, "big.log", 1, 100), (1, 16387, "big.log", 2, 50), (1, 16389, "f1", 3, 7)]
     counts = {r.id: r.num_obj for r in fsimage.directory_child_counts(inodes, edges).where("image_id = 1").collect()}
     assert counts == {16385: 3, 16388: 4, 16392: 1}
@@ -136,6 +136,9 @@ def test_load_is_all_or_nothing_and_rerunnable(spark, parsed, tmp_path):
     assert fsimage_load.read_committed(spark, target, "inodes").count() == 9
     assert fsimage_load.read_committed(spark, target, "quarantine").count() == 2
     fsimage_load.load_images(spark, images, target, "r2")
+    assert fsimage_load.read_committed(spark, target, "quarantine").count() == 2
+    kinds = rows(fsimage_load.loaded_tables(spark, target).groupBy("kind").count())
+    assert kinds == [("block", 3), ("edge", 8), ("inode", 9)]
     assert fsimage_load.read_committed(spark, target, "inodes").count() == 9
     assert fsimage_load.read_committed(spark, target, "blocks").count() == 3
     fsimage_load.register_loaded_tables(spark, target, "loaded")
@@ -212,3 +215,17 @@ def test_defaults_match_standard_parser(spark, odd_dir):
     got = fsimage.inodes_with_defaults(fx.parse_images(images)).select(
         "image_id", "id", "replication", "preferred_block_size")
     assert rows(got) == sorted(expected, key=repr)
+
+
+def test_corrected_document_ends_as_loaded(spark, tmp_path):
+    schema, target = "image_id bigint, file_name string, xml string", str(tmp_path / "load")
+    for run, xml in (("r1", COMPACT[:300]), ("r2", COMPACT)):
+        found = fsimage_load.load_images(spark, spark.createDataFrame([(1, "a/1.xml", xml)], schema), target, run)
+    assert [(r.image_id, r.status, r.inodes) for r in found.collect()] == [(1, "loaded", 9)]
+
+
+def test_stray_edges_and_unreadable_ids_stop_no_walk(spark):
+    odd = COMPACT.replace("<parent>16392</parent>", "<parent>16391</parent>").replace("<id>16390</id>", "<id>x1</id>")
+    images = fx.parse_images(spark.createDataFrame([(1, "a", odd)], "image_id bigint, file_name string, xml string"))
+    usage = {r.id: r.files for r in fsimage.directory_usage_documents(images).collect()}
+    assert usage[16385] == 5 and usage[16392] == 0

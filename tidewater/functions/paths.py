@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A legal XML element name here: starts with a letter or '_', continues with letters,
 # digits, '_', '-' or '.', and does not start with 'xml' in any case.
-XML_NAME_PATTERN = r"^[\p{L}_][\p{L}\p{Nd}_.\-]*$"
+XML_NAME_PATTERN = r"^[\p{L}_][\p{L}\p{Nd}_.\-]*\z"
 XML_RESERVED_PREFIX = r"(?i)^xml"
 
 

@@ -19,8 +19,9 @@ def trim_or_empty(text: Column) -> Column:
 
 
 def record_key(country: Column, year: Column, month: Column) -> Column:
-    """Snapshot key: lower-cased country, spaces as '_', then year and unpadded month."""
-    return F.concat(F.replace(F.lower(country), F.lit(" "), F.lit("_")),
+    """Snapshot key: lower-cased country, spaces as '_', then year and unpadded month.
+    Letters are mapped one by one: a final sigma and a dotted I stay one plain letter."""
+    return F.concat(F.replace(F.lower(F.translate(country, "Σİ", "σi")), F.lit(" "), F.lit("_")),
                     year.cast("string"), month.cast("string"))
 
 

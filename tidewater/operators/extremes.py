@@ -12,12 +12,6 @@ def rows_at_min(df: DataFrame, measure: str) -> DataFrame:
     return df.where(F.col(measure) == lowest)
 
 
-def rows_at_max(df: DataFrame, measure: str) -> DataFrame:
-    """All rows whose ``measure`` equals its maximum."""
-    highest = df.select(F.max(measure)).scalar()
-    return df.where(F.col(measure) == highest)
-
-
 def first_by(df: DataFrame, *order) -> DataFrame:
     """The single first row in the given order (a top-1, not a full sort)."""
     return df.orderBy(*order).limit(1)

@@ -57,8 +57,7 @@ def column_checks(df: DataFrame, table: str, max_lengths: dict[str, int],
 
 
 def delete_with_cascade(parent: DataFrame, parent_key: str, condition: Column,
-                        children: list[tuple[DataFrame, list[str]]],
-                        deleted_keys_limit: int | None = None) -> tuple[DataFrame, list[DataFrame]]:
+                        children: list[tuple[DataFrame, list[str]]]) -> tuple[DataFrame, list[DataFrame]]:
     """Remove parent rows matching ``condition`` and every child row whose reference
     columns name a removed parent. Returns the kept parents and the kept children.
     """

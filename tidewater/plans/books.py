@@ -4,6 +4,7 @@ export and its reader."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.session import new_output_dir, read_table, spread
 from tidewater.sources import books as src
@@ -23,6 +24,19 @@ def from_json_files_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return src.parse_books(pieces).select("file_name", "ordinal", *src.BOOK_COLUMNS)
 
 
+def keyed_table_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one row per book id: its last record by file name and place in the file, whole,
+    so that a member absent there is null. Records without an id are written beside the
+    table as a report."""
+    out_dir = out_dir or new_output_dir(spark, "books_keyed_table")
+    books = from_json_files_job(spark, data_dir, f"{out_dir}/read").checkpoint()
+    books.where("id is null").write.parquet(f"{out_dir}/without_id")
+    last = F.max_by(F.struct(*books.columns), F.struct("file_name", "ordinal")).alias("book")
+    (books.where("id is not null").groupBy(F.col("id").alias("key")).agg(last)
+     .select("book.id", *[f"book.{c}" for c in books.columns if c != "id"]).write.parquet(f"{out_dir}/books"))
+    return spark.read.parquet(f"{out_dir}/books")
+
+
 def typed_csv_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the books as a type-tagged CSV export; return the cell texts."""
     out_dir = out_dir or new_output_dir(spark, "books_typed_csv_export")

@@ -57,14 +57,6 @@ MAX_PERMISSION_CHARS = 120
 REPLICATION_RANGE = (0, 127)
 INT32_RANGE = (-(2 ** 31), 2 ** 31 - 1)
 
-# Per-image latest files, as DuckDB SQL over a typed inode table named fsimage_inodes.
-LATEST_FILES_SQL = """
-SELECT image_id, id, name FROM fsimage_inodes f
-WHERE type = 'FILE' AND mtime = (SELECT max(mtime) FROM fsimage_inodes g
-                                 WHERE g.image_id = f.image_id AND g.type = 'FILE')
-"""
-
-
 def parsed_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.parse_images(spread(read_table(spark, data_dir, "fs_images")))
 
@@ -88,11 +80,13 @@ def permission_six(inodes: DataFrame) -> DataFrame:
     return inodes.where(F.col("permission").contains("6")).select("image_id", "id", "name")
 
 
-def file_blocks(inodes: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Files joined with their blocks within the image: one row per block."""
-    files = inodes.where(F.col("type") == "FILE").select("image_id", "id", "name")
-    b = blocks.select("image_id", F.col("inumber").alias("id"), F.col("id").alias("block_id"), "num_bytes")
-    return files.join(b, ["image_id", "id"]).select("image_id", "id", "name", "block_id", "num_bytes")
+def file_blocks(parsed: DataFrame) -> DataFrame:
+    """Each file's blocks, taken from the inode that holds them: no join, no shuffle."""
+    files = fx.inode_elements(parsed).where(trim_or_empty(F.col("i.type")) == "FILE")
+    rows = files.select("image_id", int_or_zero(F.col("i.id")).alias("id"), trim_or_empty(F.col("i.name")).alias("name"),
+                        F.explode("i.blocks.block").alias("b"))
+    return rows.select("image_id", "id", "name", int_or_zero(F.col("b.id")).alias("block_id"),
+                       int_or_zero(F.col("b.numBytes")).alias("num_bytes"))
 
 
 def directory_child_counts(inodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -278,8 +272,7 @@ def permission_six_job(spark, data_dir):
 
 
 def file_blocks_job(spark, data_dir):
-    p = parsed_images(spark, data_dir)
-    return file_blocks(fx.inodes(p), fx.blocks(p))
+    return file_blocks(parsed_images(spark, data_dir))
 
 
 def directory_child_counts_job(spark, data_dir):

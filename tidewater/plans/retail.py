@@ -48,10 +48,6 @@ WITH c AS (SELECT buyer, count(*) AS purchases FROM purchases GROUP BY buyer)
 SELECT buyer, purchases FROM c WHERE purchases = (SELECT min(purchases) FROM c)
 """
 
-CITY_LAPTOPS_SQL = """
-SELECT l.name, l.os FROM laptops l JOIN products p ON l.name = p.name
-JOIN purchases u ON p.name = u.product JOIN shoppers s ON u.buyer = s.name WHERE s.city = 'Lanford'
-"""
 RESIDENT_PURCHASE_COUNT_SQL = """
 SELECT count(*) AS num_sold FROM purchases WHERE store IN ('Harbor Mart', 'Quill & Co')
 AND buyer IN (SELECT name FROM shoppers WHERE city = 'Lanford')
