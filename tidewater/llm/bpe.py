@@ -28,12 +28,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
+def load_ranks(rank_file: str) -> dict[bytes, int]:
+    """Id of each token's bytes, from a rank file (base64 token and rank per line)."""
+    with open(rank_file, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 def load_encoding(rank_file: str):
-    """The tiktoken encoding of a rank file (base64 token and rank per line)."""
+    """The tiktoken encoding of a rank file."""
     import tiktoken
 
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    ranks = load_ranks(rank_file)
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -41,8 +46,8 @@ def _encode(frame: DataFrame, text: str, rank_file: str) -> DataFrame:
     """Replace column ``text`` (last) by ``ids``."""
     def start():
         encode = load_encoding(rank_file).encode_to_numpy
-        return lambda batch: (None, {"ids": [np.asarray(encode(t), "<u4").tobytes()
-                                             for t in batch.column(text).to_pylist()]})
+        return lambda batch: (None, {"ids": [np.asarray(encode(t.as_py()), "<u4").tobytes()
+                                             for t in batch.column(text)]})
 
     return map_batches(frame, [c for c in frame.columns if c != text], {"ids": "binary"}, start)
 
@@ -107,9 +112,9 @@ def decode(ids, rank_file: str):
     They need not be valid UTF-8 where ids were cut; null gives null."""
     @pandas_udf("binary")
     def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = load_encoding(rank_file)
+        token = {rank: token for token, rank in load_ranks(rank_file).items()}.__getitem__
         for batch in batches:
-            yield pd.Series([None if x is None else encoding.decode_bytes(np.frombuffer(x, "<u4").tolist())
+            yield pd.Series([None if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist()))
                              for x in batch], dtype=object)
 
     return joined(ids)
