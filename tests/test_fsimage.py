@@ -56,20 +56,20 @@ def test_shredding(parsed):
 
 
 def test_audits(parsed):
-    inodes, edges = fx.inodes(parsed), fx.edges(parsed)
+    inodes = fx.inodes(parsed)
     assert rows(fsimage.latest_files(parsed).where("image_id = 1")) == [(1, 16386, "a&b.txt"), (1, 16387, "big.log")]
     assert rows(fsimage.permission_six(inodes).where("image_id = 1")) == [(1, 16386, "a&b.txt")]
     assert rows(fsimage.file_blocks(parsed).where("image_id = 1")) == [
         (1, 16387, "big.log", 1, 100), (1, 16387, "big.log", 2, 50), (1, 16389, "f1", 3, 7)]
-    counts = {r.id: r.num_obj for r in fsimage.directory_child_counts(inodes, edges).where("image_id = 1").collect()}
+    counts = {r.id: r.num_obj for r in fsimage.directory_child_counts(parsed).where("image_id = 1").collect()}
     assert counts == {16385: 3, 16388: 4, 16392: 1}
-    crowded = rows(fsimage.crowded_directories(inodes, edges, 2).where("image_id = 1"))
+    crowded = rows(fsimage.crowded_directories(parsed, 2).where("image_id = 1"))
     assert crowded == [(1, 16388, "d", 3)]
-    assert fsimage.crowded_directories(inodes, edges, 3).count() == 0
+    assert fsimage.crowded_directories(parsed, 3).count() == 0
 
 
 def test_owner_usage(parsed):
-    got = rows(fsimage.owner_usage(fx.inodes(parsed), fx.blocks(parsed)).where("image_id = 1"))
+    got = rows(fsimage.owner_usage(parsed).where("image_id = 1"))
     assert got == [(1, "u", 5, 157), (1, "u6", 1, 0)]
 
 
@@ -95,19 +95,31 @@ def test_walks(parsed):
     ns = {r.path: (r.parent, r.type) for r in fsimage.image_namespace(walk).where("image_id = 1").collect()}
     assert ns["/d/e"] == ("/d", "DIR") and "/" not in ns and len(ns) == 8
     from tidewater.sources.fsimage_walk import walk_documents
-    assert rows(walk_documents(parsed)) == rows(walk)
+    assert rows(walk_documents(parsed)) == rows(walk.drop("ancestors"))
 
 
 def test_walks_agree_on_tables(spark, odd_dir):
     parsed = fsimage.parsed_images(spark, odd_dir)
     from tidewater.sources.fsimage_walk import walk_documents
     by_joins = fsimage.walk_images(fx.inodes(parsed), fx.edges(parsed))
-    assert rows(walk_documents(parsed)) == rows(by_joins)
+    assert rows(walk_documents(parsed)) == rows(by_joins.drop("ancestors"))
     from tidewater.sources.fsimage_walk import directory_usage_documents
     relational = fsimage.directory_usage(by_joins, fx.blocks(parsed), fx.edges(parsed))
     assert rows(directory_usage_documents(parsed)) == rows(relational)
 
 
+def test_children_equal_joined_tables(spark, odd_dir):
+    parsed = fsimage.parsed_images(spark, odd_dir)
+    inodes, edges = fx.inodes(parsed), fx.edges(parsed)
+    kinds = inodes.select("image_id", F.col("id").alias("child"), "type")
+    counts = edges.join(kinds, ["image_id", "child"], "left").groupBy("image_id", F.col("parent").alias("id")).agg(
+        F.count("*").alias("num_obj"), F.count_if(F.col("type") == "FILE").alias("num_files"))
+    joined = inodes.join(counts, ["image_id", "id"])
+    assert rows(fsimage.directory_child_counts(parsed)) == rows(joined.select("image_id", "id", "name", "num_obj"))
+    assert rows(fsimage.crowded_directories(parsed, 2)) == rows(
+        joined.where("num_files > 2").select("image_id", "id", "name", "num_files"))
+
+
 def test_cascade_delete_and_restrict(parsed):
     inodes, blocks, edges = fx.inodes(parsed), fx.blocks(parsed), fx.edges(parsed)
     report, kept_inodes, kept_blocks, kept_edges = fsimage.cascade_delete(

@@ -3,6 +3,7 @@ import pytest
 from table_helpers import duck, rows
 from tidewater.plans import namespace
 from tidewater.session import read_table
+from tidewater.sources.tree_json import read_tree_documents
 
 NODE = "path string, parent string, name string, type string, id string, content string"
 REQ = "request_id bigint, op string, path string, content string"
@@ -87,11 +88,22 @@ def test_flatten_round_trip(spark, nodes):
            '"a.txt":{"type":"FILE","name":"a.txt","id":"id/a/a.txt","content":"c","children":{}},'
            '"b":{"type":"DIR","name":"b","id":"id/a/b","children":{'
            '"c":{"type":"FILE","name":"c","id":"id/a/b/c","content":"c"}}}}}')
-    flat = namespace.flatten_trees(spark.createDataFrame([(doc,)], "json string"))
+    flat = read_tree_documents(spark.createDataFrame([(doc,), (None,)], "json string"))
     expected = nodes.where("path in ('/a', '/a/a.txt', '/a/b', '/a/b/c')")
     assert rows(flat) == rows(expected)
 
 
+def test_deep_and_wide_trees_are_flattened_whole(spark):
+    deep = '{"type":"FILE","name":"end","id":"0"}'
+    for _ in range(300):
+        deep = f'{{"type":"DIR","name":"d","id":"1","children":{{"k":{deep}}}}}'
+    wide = ",".join(f'"{i}":{{"name":"{i}","type":"FILE"}}' for i in range(25_000))
+    wide = f'{{"type":"DIR","name":"w","children":{{{wide}}}}}'
+    flat = read_tree_documents(spark.createDataFrame([(deep,), (wide,)], "json string"))
+    assert flat.count() == 301 + 25_001 == flat.select("path").distinct().count()
+    assert flat.where("name = 'end'").first().path == "/d" + "/k" * 300
+
+
 def test_outline_matches_a_plain_walk(spark, small_dir):
     import re
     nodes = read_table(spark, small_dir, "ns_nodes")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_helpers import duck, rows
+from tidewater.operators import integrity
 from tidewater.plans import retail
 from tidewater.session import read_table
 
@@ -113,3 +114,11 @@ def test_store_revenue_merges_spellings(spark):
     got = {r.store_key: (r.purchases, r.priced, r.revenue, r.spellings) for r in retail.store_revenue(p).collect()}
     assert got == {"harbormart": (2, 2, Decimal("3.50"), [" harbor mart", "HarborMart"]),
                    "quill&co": (2, 1, Decimal("4.00"), ["Quill & Co", "Quill &amp; Co"])}
+
+
+def test_column_checks_count_each_violation(spark):
+    # made-up products
+    table = spark.createDataFrame([("pc", 1), ("printer", 900), (None, -1), ("tv", None)], "kind string, speed int")
+    found = integrity.column_checks(table, "products", {"kind": 2}, ["kind", "speed"], {"speed": (0, 500)})
+    assert rows(found) == [("products", "kind", "null", 1), ("products", "kind", "too_long", 1),
+                           ("products", "speed", "null", 1), ("products", "speed", "out_of_range", 2)]

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WS = "[ \\t\\n\\r]"
-
 
 def trim_whitespace(text: Column) -> Column:
     """Strip blanks, tabs and line breaks at both ends (``trim`` strips only blanks)."""
-    return F.regexp_replace(text, f"^{_WS}+|{_WS}+$", "")
+    return F.btrim(text, F.lit(" \t\n\r"))
 
 
 def trim_or_empty(text: Column) -> Column:

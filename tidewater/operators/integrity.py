@@ -42,13 +42,15 @@ def foreign_key_violations(child: DataFrame, table: str, column: str,
 
 
 def column_checks(df: DataFrame, table: str, max_lengths: dict[str, int],
-                  required: list[str]) -> DataFrame:
-    """Counts of over-long text and of nulls in required columns, one aggregation pass.
+                  required: list[str], ranges: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+    """Counts of over-long text, of nulls in required columns and of numbers outside their
+    inclusive range (least, greatest), one aggregation pass.
 
     Output: one row per (table, column, rule) with ``violations``, zeros included.
     """
     rules = [(c, "too_long", F.length(F.col(c)) > n) for c, n in max_lengths.items()]
     rules += [(c, "null", F.col(c).isNull()) for c in required]
+    rules += [(c, "out_of_range", ~F.col(c).between(*limits)) for c, limits in (ranges or {}).items()]
     counts = df.agg(*[F.count_if(cond).alias(f"_r{i}") for i, (_, _, cond) in enumerate(rules)])
     rows = F.array(*[F.struct(F.lit(table).alias("table"), F.lit(c).alias("column"),
                               F.lit(rule).alias("rule"), F.col(f"_r{i}").cast("bigint").alias("violations"))

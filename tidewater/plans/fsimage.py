@@ -5,8 +5,8 @@ document per row. Each query parses the documents JVM-side, skips malformed ones
 and works per image (every key carries ``image_id``; inode ids repeat across images).
 
 Scale notes: parsing is per row and needs no shuffle. Audits that stay within one
-document (latest files, load validation, tree walks) run on the parsed row and never
-shuffle; the others are equi-joins on (image_id, id) that spread evenly.
+document (latest files, blocks, children, load validation, tree walks) run on the parsed
+row and never shuffle; changes are equi-joins on (image_id, id) that spread evenly.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from tidewater.functions.numeric import int_or_zero
 from tidewater.functions.text import trim_or_empty, trim_whitespace
 from tidewater.operators import integrity
 from tidewater.operators.tree import walk_from_roots
-from tidewater.session import new_output_dir, read_table, spread
+from tidewater.session import new_output_dir, read_table, spread, work_dir
 from tidewater.sources import fsimage_xml as fx
-from tidewater.sources.fsimage_walk import directory_usage_documents, walk_documents
+from tidewater.sources.fsimage_walk import children_in_documents, directory_usage_documents, walk_documents
 
 # Defaults a table definition gives to omitted columns.
 DEFAULT_REPLICATION = 1
@@ -89,25 +89,15 @@ def file_blocks(parsed: DataFrame) -> DataFrame:
                        int_or_zero(F.col("b.numBytes")).alias("num_bytes"))
 
 
-def directory_child_counts(inodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Direct children per parent inode (aggregated before the join)."""
-    counts = edges.groupBy("image_id", F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("num_obj"))
-    return counts.join(inodes.select("image_id", "id", "name"), ["image_id", "id"]).select(
-        "image_id", "id", "name", "num_obj")
+def directory_child_counts(parsed: DataFrame) -> DataFrame:
+    """Direct children per parent inode (within each document, no shuffle)."""
+    return children_in_documents(parsed).drop("num_files")
 
 
-def crowded_directories(inodes: DataFrame, edges: DataFrame, k: int) -> DataFrame:
-    """Parents with more than ``k`` direct children of type FILE.
-
-    Both joins use the same inode projection and the FILE test sits in the aggregate,
-    so Spark shuffles (and parses) the inodes once and reuses that exchange.
-    """
-    ino = inodes.select("image_id", "id", "type", "name")
-    children = edges.select("image_id", "parent", F.col("child").alias("id")).join(ino, ["image_id", "id"])
-    counts = (children.groupBy("image_id", F.col("parent").alias("id"))
-              .agg(F.count_if(F.col("type") == "FILE").alias("num_files"))
-              .where(F.col("num_files") > k))
-    return counts.join(ino, ["image_id", "id"]).select("image_id", "id", "name", "num_files")
+def crowded_directories(parsed: DataFrame, k: int) -> DataFrame:
+    """Parents with more than ``k`` direct children of type FILE (within each document, no
+    shuffle)."""
+    return children_in_documents(parsed).where(F.col("num_files") > k).drop("num_obj")
 
 
 def inodes_with_defaults(parsed: DataFrame) -> DataFrame:
@@ -128,16 +118,15 @@ def inodes_with_defaults(parsed: DataFrame) -> DataFrame:
     return rows.select("image_id", *typed.values())
 
 
-def owner_usage(inodes: DataFrame, blocks: DataFrame) -> DataFrame:
+def owner_usage(parsed: DataFrame) -> DataFrame:
     """Per image and owner (first field of ``owner:group:mode``): number of files and
-    bytes of their blocks. Blocks are summed per file before the join, so the join
-    sees one row per file."""
-    files = inodes.where(F.col("type") == "FILE").select(
-        "image_id", "id", F.substring_index(F.col("permission"), ":", 1).alias("owner"))
-    per_file = blocks.groupBy("image_id", F.col("inumber").alias("id")).agg(F.sum("num_bytes").alias("bytes"))
-    joined = files.join(per_file, ["image_id", "id"], "left")
-    return (joined.groupBy("image_id", "owner")
-            .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")))
+    bytes of their blocks. Sums start within each document, so only one row per image
+    and owner is shuffled."""
+    size = F.aggregate(F.coalesce(F.col("i.blocks.block"), F.array()), F.lit(0).cast("bigint"),
+                       lambda total, b: total + F.coalesce(int_or_zero(b["numBytes"]), F.lit(0)))
+    files = fx.inode_elements(parsed).where(trim_or_empty(F.col("i.type")) == "FILE").select(
+        "image_id", F.substring_index(trim_or_empty(F.col("i.permission")), ":", 1).alias("owner"), size.alias("size"))
+    return files.groupBy("image_id", "owner").agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"))
 
 
 # ------------------------------------------------------------------ tree walks
@@ -243,10 +232,10 @@ def apply_accepted(inodes: DataFrame, decisions: DataFrame) -> DataFrame:
             .withColumn("id", F.coalesce(F.col("new_id"), F.col("id"))).select(*fx.INODE_COLUMNS))
 
 
-def shredded_tables(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Inode, block and edge rows checkpointed once, for jobs that use them several
-    times: the documents are parsed once per table instead of once per use."""
-    return fx.inodes(parsed).checkpoint(), fx.blocks(parsed).checkpoint(), fx.edges(parsed).checkpoint()
+def parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed documents, parsed and stored, for jobs that use them several times."""
+    work_dir(spark)
+    return fx.well_formed(parsed_images(spark, data_dir)).select("image_id", "doc", "well_formed").checkpoint()
 
 
 # ------------------------------------------------------------------ jobs
@@ -276,18 +265,15 @@ def file_blocks_job(spark, data_dir):
 
 
 def directory_child_counts_job(spark, data_dir):
-    p = parsed_images(spark, data_dir)
-    return directory_child_counts(fx.inodes(p), fx.edges(p))
+    return directory_child_counts(parsed_images(spark, data_dir))
 
 
 def crowded_directories_job(spark, data_dir, k: int = 2):
-    p = parsed_images(spark, data_dir)
-    return crowded_directories(fx.inodes(p), fx.edges(p), k)
+    return crowded_directories(parsed_images(spark, data_dir), k)
 
 
 def owner_usage_job(spark, data_dir):
-    p = parsed_images(spark, data_dir)
-    return owner_usage(fx.inodes(p), fx.blocks(p))
+    return owner_usage(parsed_images(spark, data_dir))
 
 
 def inodes_with_defaults_job(spark, data_dir):
@@ -311,11 +297,9 @@ def cascade_delete_job(spark: SparkSession, data_dir: str, suffix: str = ".log",
     """Delete inodes whose trimmed name ends with ``suffix`` (case-sensitive), with
     their blocks and edges; write the three new tables and return the report."""
     out_dir = out_dir or new_output_dir(spark, "fsimage_cascade_delete")
-    p = parsed_images(spark, data_dir)
-    inodes, blocks, edges = shredded_tables(p)
-    images = fx.well_formed(p).select("image_id")
+    images = parsed_once(spark, data_dir)
     report, kept_inodes, kept_blocks, kept_edges = cascade_delete(
-        images, inodes, blocks, edges, F.col("name").endswith(suffix))
+        images, fx.inodes(images), fx.blocks(images), fx.edges(images), F.col("name").endswith(suffix))
     kept_inodes.write.parquet(f"{out_dir}/inodes")
     kept_blocks.write.parquet(f"{out_dir}/blocks")
     kept_edges.write.parquet(f"{out_dir}/edges")
@@ -326,8 +310,9 @@ def restrict_update_job(spark: SparkSession, data_dir: str, changes: DataFrame,
                         out_dir: str | None = None) -> DataFrame:
     """Decide id changes, write the inode table with accepted ones, return the decisions."""
     out_dir = out_dir or new_output_dir(spark, "fsimage_restrict_update")
-    inodes, blocks, edges = shredded_tables(parsed_images(spark, data_dir))
-    judged, _ = restrict_update(inodes, blocks, edges, changes)
+    images = parsed_once(spark, data_dir)
+    inodes = fx.inodes(images)
+    judged, _ = restrict_update(inodes, fx.blocks(images), fx.edges(images), changes)
     judged = judged.checkpoint()
     apply_accepted(inodes, judged).write.parquet(f"{out_dir}/inodes")
     return judged

@@ -247,42 +247,6 @@ def outline_lines(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return numbered.select("line_no", "line"), excluded
 
 
-# ------------------------------------------------------------------ nested trees
-
-def flatten_trees(docs: DataFrame, json_col: str = "json") -> DataFrame:
-    """Flatten nested JSON trees (one top-level node per document, children as an
-    object keyed by name) into node rows, one level per pass.
-
-    Documents are parsed once into VARIANT; each pass explodes the children of the
-    previous level and is written as Parquet, so depth is unbounded and lineage
-    stays short.
-    """
-    spark = docs.sparkSession
-    out_dir = new_output_dir(spark, "flatten_trees")
-
-    def node(v: Column, path: Column, parent: Column) -> list[Column]:
-        return [path.alias("path"), parent.alias("parent"),
-                F.variant_get(v, "$.name", "string").alias("name"),
-                F.variant_get(v, "$.type", "string").alias("type"),
-                F.variant_get(v, "$.id", "string").alias("id"),
-                F.variant_get(v, "$.content", "string").alias("content"),
-                F.variant_get(v, "$.children", "map<string,variant>").alias("children")]
-
-    top = docs.select(F.parse_json(F.col(json_col)).alias("v"))
-    level = top.select(*node(F.col("v"), F.concat(F.lit("/"), F.variant_get("v", "$.name", "string")), F.lit("/")))
-    depth = 1
-    while True:
-        path = f"{out_dir}/level={depth}"
-        level.write.parquet(path)
-        level = spark.read.parquet(path)
-        kids = level.select(F.col("path").alias("_p"), F.explode("children").alias("_k", "_v"))
-        if kids.isEmpty():
-            break
-        level = kids.select(*node(F.col("_v"), F.concat(F.col("_p"), F.lit("/"), F.col("_k")), F.col("_p")))
-        depth += 1
-    return spark.read.parquet(out_dir).select(*NODE_COLUMNS)
-
-
 # ------------------------------------------------------------------ jobs
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
