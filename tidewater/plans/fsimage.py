@@ -69,10 +69,10 @@ def latest_files(parsed: DataFrame) -> DataFrame:
     files = F.filter("doc.INodeSection.inode", lambda i: trim_or_empty(i["type"]) == "FILE")
     typed = F.transform(files, lambda i: F.struct(int_or_zero(i["mtime"]).alias("mtime"), i["id"].alias("id"),
                                                   i["name"].alias("name")))
-    rows = fx.well_formed(parsed).select("image_id", typed.alias("files"))
+    rows = parsed.select("image_id", typed.alias("files"))
     rows = rows.withColumn("newest", F.array_max(F.transform("files", lambda i: i["mtime"])))
-    rows = rows.select("image_id", F.explode(
-        F.filter("files", lambda i: i["mtime"] == F.col("newest"))).alias("i"))
+    rows = rows.select("image_id", F.explode_outer(
+        F.filter("files", lambda i: i["mtime"] == F.col("newest"))).alias("i")).where("i is not null")
     return rows.select("image_id", int_or_zero(F.col("i.id")).alias("id"), trim_or_empty(F.col("i.name")).alias("name"))
 
 
@@ -235,7 +235,7 @@ def apply_accepted(inodes: DataFrame, decisions: DataFrame) -> DataFrame:
 def parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed documents, parsed and stored, for jobs that use them several times."""
     work_dir(spark)
-    return fx.well_formed(parsed_images(spark, data_dir)).select("image_id", "doc", "well_formed").checkpoint()
+    return fx.well_formed(parsed_images(spark, data_dir).select("image_id", "doc", "well_formed").checkpoint())
 
 
 # ------------------------------------------------------------------ jobs

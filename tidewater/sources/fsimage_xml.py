@@ -37,18 +37,30 @@ EDGE_COLUMNS = ["image_id", "parent", "child"]
 
 
 def parse_images(images: DataFrame, xml_col: str = "xml") -> DataFrame:
-    """Add ``doc`` (parsed image) and ``well_formed`` to every image row."""
+    """Add ``doc`` (parsed image, null if malformed) and ``well_formed`` to every image row.
+
+    A null document has no elements, so readers need no filter on ``well_formed``. Such a
+    filter would parse each document once more, and in the few tasks that read the files.
+    """
     parsed = images.withColumn("doc", F.from_xml(F.col(xml_col), IMAGE_SCHEMA, {"mode": "PERMISSIVE"}))
-    return parsed.withColumn("well_formed", F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull())
+    sound = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
+    return parsed.withColumns({"doc": F.when(sound, F.col("doc")), "well_formed": sound})
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
     return parsed.where("well_formed")
 
 
+def _elements(parsed: DataFrame, array: str, name: str) -> DataFrame:
+    """(image_id, ``name``) with one element of a document's array per row. A plain explode
+    would add a filter on the array, and with it another parse."""
+    rows = parsed.select("image_id", F.posexplode_outer(array).alias("_at", name))
+    return rows.where("_at is not null").drop("_at")
+
+
 def inode_elements(parsed: DataFrame) -> DataFrame:
     """(image_id, i) with one raw inode struct per row, well-formed documents only."""
-    return well_formed(parsed).select("image_id", F.explode("doc.INodeSection.inode").alias("i"))
+    return _elements(parsed, "doc.INodeSection.inode", "i")
 
 
 def typed_inode(i: F.Column) -> list[F.Column]:
@@ -82,7 +94,7 @@ def blocks(parsed: DataFrame) -> DataFrame:
 
 def edges(parsed: DataFrame) -> DataFrame:
     """One (parent, child) row per child element of each directory element."""
-    dirs = well_formed(parsed).select("image_id", F.explode("doc.INodeDirectorySection.directory").alias("d"))
+    dirs = _elements(parsed, "doc.INodeDirectorySection.directory", "d")
     return dirs.select("image_id", int_or_zero(F.col("d.parent")).alias("parent"),
                        F.explode("d.child").alias("c")).select(
         "image_id", "parent", int_or_zero(F.col("c")).alias("child"))
