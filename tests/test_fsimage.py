@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_helpers import rows
-from tidewater.plans import fsimage, fsimage_load
+from tidewater.plans import fsimage, fsimage_changes, fsimage_load
 from tidewater.sources import fsimage_xml as fx
 
 # A made-up image: root (16385) with a file without blocks, a file with two blocks,
@@ -241,3 +241,36 @@ def test_stray_edges_and_unreadable_ids_stop_no_walk(spark):
     images = fx.parse_images(spark.createDataFrame([(1, "a", odd)], "image_id bigint, file_name string, xml string"))
     usage = {r.id: r.files for r in fsimage.directory_usage_documents(images).collect()}
     assert usage[16385] == 5 and usage[16392] == 0
+
+
+def test_rule_violations_are_counted_per_column(spark):
+    broken = (COMPACT.replace("<id>16390</id>", "<id>16389</id>").replace("<id>16391</id>", "<id>16389</id>")
+              .replace("<name>g</name>", "<name>" + "g" * 31 + "</name>").replace("<numBytes>7<", "<numBytes>4294967296<")
+              .replace("<replication>3<", "<replication>128<").replace("<block><id>2</id>", "<block><id>x</id>"))
+    images = spark.createDataFrame([(1, "a", COMPACT), (2, "b", broken), (3, "c", COMPACT[:300])],
+                                   "image_id bigint, file_name string, xml string")
+    found = fsimage_load.rule_violations(fx.parse_images(images))
+    assert rows(found) == [
+        (2, "blocks", "id", "out_of_range", 1), (2, "blocks", "num_bytes", "out_of_range", 1),
+        (2, "directory", "child", "orphan", 2), (2, "inode", "id", "duplicate", 3),
+        (2, "inode", "name", "too_long", 1), (2, "inode", "replication", "out_of_range", 1)]
+
+
+def test_images_with_violations_are_those_a_load_rejects(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        parsed = fsimage.parsed_images(spark, folder)
+        rejected = fsimage_load.judge_images(parsed).where("status = 'rejected'").select("image_id")
+        assert rows(fsimage_load.rule_violations(parsed).select("image_id").distinct()) == rows(rejected)
+
+
+def test_changes_between_neighbouring_images(spark):
+    moved = (COMPACT.replace("<child>16392</child></directory>", "</directory>")
+             .replace("<child>16388</child>", "<child>16388</child><child>16392</child>")
+             .replace("<name>f1</name>", "<name>f9</name>").replace("<id>16393</id>", "<id>16394</id>"))
+    images = spark.createDataFrame(
+        [(5, "a/1", "2024-01-01", COMPACT), (2, "a/2", "2024-01-02", COMPACT[:300]), (1, "a/3", "2024-01-03", moved),
+         (7, "a/4", "2024-01-03", moved), (3, "b", "2024-01-02", COMPACT)],
+        "image_id bigint, file_name string, taken_at string, xml string")
+    found = fsimage_changes.image_changes(fx.well_formed(fx.parse_images(images)))
+    assert rows(found) == [(1, 5, 16389, "changed"), (1, 5, 16392, "changed"), (1, 5, 16393, "removed"),
+                           (1, 5, 16394, "added")]

@@ -235,7 +235,7 @@ def apply_accepted(inodes: DataFrame, decisions: DataFrame) -> DataFrame:
 def parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed documents, parsed and stored, for jobs that use them several times."""
     work_dir(spark)
-    return fx.well_formed(parsed_images(spark, data_dir).select("image_id", "doc", "well_formed").checkpoint())
+    return fx.well_formed(parsed_images(spark, data_dir).drop("xml").checkpoint())
 
 
 # ------------------------------------------------------------------ jobs
