@@ -274,3 +274,27 @@ def test_changes_between_neighbouring_images(spark):
     found = fsimage_changes.image_changes(fx.well_formed(fx.parse_images(images)))
     assert rows(found) == [(1, 5, 16389, "changed"), (1, 5, 16392, "changed"), (1, 5, 16393, "removed"),
                            (1, 5, 16394, "added")]
+
+
+def test_changes_match_standard_parser(spark, data_root):
+    from tidewater.session import read_table
+    folder = f"{data_root}/sf0.01"
+    images = read_table(spark, folder, "fs_images").orderBy("taken_at", "image_id").collect()
+    expected, last = [], {}
+    for image in images:
+        inodes, _, edges = _standard_parse([(image.image_id, image.xml)])
+        if not inodes:
+            continue
+        parents = {}
+        for _, parent, child in edges:
+            parents.setdefault(child, set()).add(parent)
+        now = {row[1]: (row[2:], parents.get(row[1])) for row in inodes}
+        cluster = image.file_name.split("/")[0]
+        if cluster in last:
+            before_id, before = last[cluster]
+            for inode in now.keys() | before.keys():
+                if now.get(inode) != before.get(inode):
+                    change = "added" if inode not in before else "removed" if inode not in now else "changed"
+                    expected.append((image.image_id, before_id, inode, change))
+        last[cluster] = image.image_id, now
+    assert expected and rows(fsimage_changes.changes_job(spark, folder)) == sorted(expected, key=repr)
