@@ -45,3 +45,12 @@ def test_held_out_accuracy_and_odd_rows(spark, data_root):
     rows = spark.createDataFrame([(None, None, "x"), (1, "", "y"), (1, "-- 12", "z")], "doc_id long, text string, score string")
     assert {tuple(r)[2:] for r in language.identify(rows, "text", None).collect()} == {("und", 0.0)}
     assert language.learn(rows.where("false").withColumn("lang", F.lit("en")), "text", "lang") is None
+
+
+def test_copies_count_once_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_TEXTS", 20)
+    monkeypatch.setattr(language, "fit", lambda samples: samples)
+    # made-up texts: each of the first three has more copies than the sample has places
+    rows = [(f"text {i}", tongue) for tongue in "ab" for i in range(20) for _ in range(50 if i < 3 else 1)]
+    found = language.learn(spark.createDataFrame(rows, "text string, lang string"), "text", "lang")
+    assert len(found) == 40 and set(found) == set(rows)

@@ -198,13 +198,17 @@ def text_languages(texts: list[str], model: Model, letters: np.ndarray) -> np.nd
 
 
 def learn(labelled: DataFrame, text: str, language: str) -> Model | None:
-    """Fit a model on a fixed sample of ``labelled``: at most SAMPLE_TEXTS texts of each
+    """Fit a model on a fixed sample of ``labelled``: at most SAMPLE_TEXTS different texts of each
     language, of at most SAMPLE_CHARS characters each. None without any labelled text."""
-    first = Window.partitionBy("language").orderBy(F.xxhash64("text"), "text")
-    sample = (labelled.select(F.col(text).alias("text"), F.col(language).alias("language"))
-              .where(F.col("language").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
-              .withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS)
-              .orderBy("language", "n").select("text", "language").collect())
+    texts = (labelled.select(F.col(text).alias("text"), F.col(language).alias("language"))
+             .where(F.col("language").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
+             .withColumn("hash", F.xxhash64("text")))
+    # copies share a hash, so texts are chosen by distinct hashes and only then read
+    first = Window.partitionBy("language").orderBy("hash")
+    chosen = (texts.select("language", "hash").distinct()
+              .withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS))
+    sample = (texts.join(F.broadcast(chosen), ["language", "hash"]).select("language", "n", "text").distinct()
+              .orderBy("language", "n", "text").select("text", "language").collect())
     return fit([tuple(row) for row in sample]) if sample else None
 
 
