@@ -21,8 +21,11 @@ LEAST_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a recognisable language, learned from the labels of ``docs`` themselves.
-    Texts without a letter go."""
-    found = language.identify(docs, "text", language.learn(docs, "text", "lang"))
+    Texts without a letter go; where nothing is labelled, all others stay."""
+    model = language.learn(docs, "text", "lang")
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, "text", model)
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE)
     return found.where(known).select(*docs.columns)
 

@@ -4,6 +4,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import language
 from tidewater.session import read_table
 
@@ -54,3 +55,18 @@ def test_copies_count_once_in_the_sample(spark, monkeypatch):
     rows = [(f"text {i}", tongue) for tongue in "ab" for i in range(20) for _ in range(50 if i < 3 else 1)]
     found = language.learn(spark.createDataFrame(rows, "text string, lang string"), "text", "lang")
     assert len(found) == 40 and set(found) == set(rows)
+
+
+def test_a_language_of_long_texts_is_learned(spark):
+    # made-up words of two languages; the long text also holds a table longer than a passage
+    book = "ciónes doña lleva que años " * 900 + "12 34 " * 9000
+    rows = [("the thing was thanked with these " * 9, "a"), (book, "b")]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"), "text", "lang")
+    asked = spark.createDataFrame([("que llevas años",), ("these things",), (book,)], "text string")
+    assert [r.lang_pred for r in language.identify(asked, "text", model).collect()] == ["b", "a", "b"]
+
+
+def test_without_labels_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "слово", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}

@@ -14,7 +14,7 @@ import random
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.executor import ship_by_value
@@ -24,7 +24,7 @@ from tidewater.session import read_table
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 BUCKET_BITS = 18
-#: The model is fitted on at most so many texts of each language, none longer than this.
+#: The model is fitted on at most so many texts of each language, and so many characters of each.
 SAMPLE_TEXTS = 200
 SAMPLE_CHARS = 20_000
 EPOCHS = 3
@@ -197,17 +197,29 @@ def text_languages(texts: list[str], model: Model, letters: np.ndarray) -> np.nd
     return total
 
 
+def passage(text: Column, place: Column) -> Column:
+    """A text of at most SAMPLE_CHARS characters itself; of a longer one, a run of so many
+    characters that begins where the number ``place`` says. What lies between its words is
+    reduced to a blank first, so that no run falls on a long table of figures."""
+    letters = F.regexp_replace(text, r"\P{L}+", " ")
+    start = F.pmod(place, F.greatest(F.length(letters) - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    run = F.substring(letters, start.cast("int"), F.lit(SAMPLE_CHARS))
+    return F.when(F.length(text) <= SAMPLE_CHARS, text).otherwise(run)
+
+
 def learn(labelled: DataFrame, text: str, language: str) -> Model | None:
     """Fit a model on a fixed sample of ``labelled``: at most SAMPLE_TEXTS different texts of each
-    language, of at most SAMPLE_CHARS characters each. None without any labelled text."""
+    language, with a passage of at most SAMPLE_CHARS characters from each. None without any
+    labelled text that has a letter."""
     texts = (labelled.select(F.col(text).alias("text"), F.col(language).alias("language"))
-             .where(F.col("language").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
+             .where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
              .withColumn("hash", F.xxhash64("text")))
     # copies share a hash, so texts are chosen by distinct hashes and only then read
     first = Window.partitionBy("language").orderBy("hash")
     chosen = (texts.select("language", "hash").distinct()
               .withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS))
-    sample = (texts.join(F.broadcast(chosen), ["language", "hash"]).select("language", "n", "text").distinct()
+    sample = (texts.join(F.broadcast(chosen), ["language", "hash"])
+              .select("language", "n", passage(F.col("text"), F.col("hash")).alias("text")).distinct()
               .orderBy("language", "n", "text").select("text", "language").collect())
     return fit([tuple(row) for row in sample]) if sample else None
 
