@@ -15,19 +15,23 @@ from pyspark.sql import functions as F
 from tidewater.llm import language, packing, repeats, simhash
 from tidewater.session import new_output_dir, read_table
 
-#: A text whose likeliest language has a lower mean probability is a mixture or no language.
+#: A text is in no known language if its likeliest one has a lower mean probability than the
+#: score and its words, each taken alone, are labelled less surely than the certainty. Texts that
+#: mix languages have a low score but sure words.
 LEAST_SCORE = 0.5
+LEAST_CERTAINTY = 0.75
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a recognisable language, learned from the labels of ``docs`` themselves.
-    Texts without a letter go; where nothing is labelled, all others stay."""
+    A text may mix several. Texts without a letter go; where nothing is labelled, all others
+    stay."""
     model = language.learn(docs, "text", "lang")
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, "text", model)
-    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE)
-    return found.where(known).select(*docs.columns)
+    found = language.identify(docs, "text", model, certainty="_certainty")
+    known = (F.col("score") >= LEAST_SCORE) | (F.col("_certainty") >= LEAST_CERTAINTY)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & known).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

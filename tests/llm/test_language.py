@@ -1,5 +1,7 @@
 import itertools
 import os
+import random
+import string
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -70,3 +72,22 @@ def test_without_labels_texts_with_letters_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "слово", None)],
                                  "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_texts_that_mix_languages_stay(spark, data_root):
+    docs = read_table(spark, os.path.join(data_root, "sf0.01"), "documents").where("lang is not null and n_chars > 200")
+    parts = docs.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("doc_id", "text"))).alias("texts")).orderBy("lang").collect()
+    # made-up documents: the first 30 words of one real text in each of two or more languages
+    mixed = [(-1 - i, " ".join(" ".join(p.texts[i].text.split()[:30]) for p in parts[:size]), None)
+             for size in range(2, len(parts) + 1) for i in range(size * 10, size * 10 + 10) if all(i < len(p.texts) for p in parts)]
+    # made-up noise: random letters
+    chance = random.Random(1)
+    noise = [(-1000 - i, " ".join("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(200)), None) for i in range(20)]
+    assert len(parts) > 2 and len(mixed) >= 20
+    both = docs.select("doc_id", "text", "lang").unionByName(
+        spark.createDataFrame(mixed + noise, "doc_id long, text string, lang string"))
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, both, "").select("doc_id").collect()}
+    lost = [i for i, *_ in mixed if i not in kept]
+    assert not lost, f"{len(lost)} of {len(mixed)} mixed documents lost"
+    assert kept >= {r.doc_id for r in docs.select("doc_id").collect()}
+    assert sum(i in kept for i, *_ in noise) < 10

@@ -173,7 +173,8 @@ def weight_gradient(words: np.ndarray, buckets: np.ndarray, errors: np.ndarray)
 
 
 def text_languages(texts: list[str], model: Model, letters: np.ndarray) -> np.ndarray:
-    """Mean probability of each language over each text's words; all 0 without a letter."""
+    """Mean probability of each language over each text's words, and in a last column the mean
+    of each word's highest probability; all 0 without a letter."""
     lowered = [text.lower() for text in texts]
     sizes = np.array([len(text) + 1 for text in lowered])
     codes = letter_codes("\n" + "\n".join(lowered) + "\n", letters)
@@ -187,13 +188,13 @@ def text_languages(texts: list[str], model: Model, letters: np.ndarray) -> np.nd
             starts.append(found + at)
             scores.append(word_scores(words, buckets, len(found), model.weights))
         at = end
-    total = np.zeros((len(texts), len(model.languages)))
+    total = np.zeros((len(texts), len(model.languages) + 1))
     if scores:
         text = np.searchsorted(ends, np.concatenate(starts), "left")
         counts = np.bincount(text, minlength=len(texts))
         found, _ = forward_backward(np.concatenate(scores), counts[counts > 0], model.transitions)
-        for i in range(total.shape[1]):
-            total[:, i] = np.bincount(text, found[:, i], len(texts)) / np.maximum(counts, 1)
+        for i, chances in enumerate([*found.T, found.max(1)]):
+            total[:, i] = np.bincount(text, chances, len(texts)) / np.maximum(counts, 1)
     return total
 
 
@@ -224,15 +225,21 @@ def learn(labelled: DataFrame, text: str, language: str) -> Model | None:
     return fit([tuple(row) for row in sample]) if sample else None
 
 
-def identify(documents: DataFrame, text: str, model: Model | None) -> DataFrame:
+def identify(documents: DataFrame, text: str, model: Model | None, certainty: str | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (its mean probability, 0 to 1) to every row. A text that
-    is null or has no letter, and any text without a model, is ``und`` with score 0."""
+    is null or has no letter, and any text without a model, is ``und`` with score 0.
+
+    ``certainty`` names a further column for how surely the words are labelled, each with
+    whichever language: the mean of their highest probabilities. It is high for a text
+    that switches between languages, where the score is only the share of one."""
+    types = {"lang_pred": "string", "score": "double"} | ({certainty: "double"} if certainty else {})
+
     def start():
         letters = letter_table()
 
         def label(batch):
             texts = batch.column(text).to_pylist()
-            languages, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
+            languages, scores, sure = [UNDETERMINED] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
             at = 0
             while model and at < len(texts):
                 end, size = at, 0
@@ -241,15 +248,15 @@ def identify(documents: DataFrame, text: str, model: Model | None) -> DataFrame:
                     end += 1
                 found = text_languages([t or "" for t in texts[at:end]], model, letters)
                 for i in np.flatnonzero(found.any(1)).tolist():
-                    best = int(found[i].argmax())
+                    best = int(found[i, :-1].argmax())
                     languages[at + i], scores[at + i] = model.languages[best], min(1.0, float(found[i, best]))
+                    sure[at + i] = min(1.0, float(found[i, -1]))
                 at = end
-            return None, {"lang_pred": languages, "score": scores}
+            return None, {"lang_pred": languages, "score": scores, certainty: sure}
 
         return label
 
-    keep = [c for c in documents.columns if c not in ("lang_pred", "score")]
-    return map_batches(documents, keep, {"lang_pred": "string", "score": "double"}, start)
+    return map_batches(documents, [c for c in documents.columns if c not in types], types, start)
 
 
 def identify_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
