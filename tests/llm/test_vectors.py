@@ -45,6 +45,19 @@ def test_all_probes_give_the_true_neighbours(spark, rows):
     assert nearest.nearest(frame.limit(0), "vec_id", "v", "true").count() == 0
 
 
+def test_queries_with_few_rows_nearby_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(8)
+    few = [(i, rng.normal(size=64).tolist()) for i in range(9)]
+    # all but one vector point the same way, the last one away from them
+    skewed = [(i, (1 + rng.normal(size=64) / 50).tolist()) for i in range(300)] + [(300, [-1.0] * 64)]
+    for found, every in ((few, 1), (skewed, 100)):
+        got = {(r.query_id, r.rank, r.id, round(r.distance, 9)) for r in nearest.nearest(
+            spark.createDataFrame(found, "vec_id long, v array<double>"), "vec_id", "v", f"vec_id % {every} = 0").collect()}
+        true = brute_force(found, every, 10, lambda a, b: round(float(np.sqrt(((a - b) ** 2).sum())), 9))
+        short = {q for q, *_ in true} if found is few else {300}
+        assert {r for r in got if r[0] in short} == {r for r in true if r[0] in short}, f"{len(got)} of {len(true)} rows"
+
+
 def test_recall_with_default_parameters(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     table = [(r.vec_id, r.embedding) for r in read_table(spark, folder, "embeddings").collect() if r.embedding]

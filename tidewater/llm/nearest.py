@@ -3,11 +3,13 @@
 Each table turns the unit vectors by a pseudo-rotation (random signs and a fast Hadamard
 transform, three times) and files a row under the signed axis nearest to it. A query
 looks under its several nearest axes in every table, and all rows found there are ranked
-by their exact distance.
+by their exact distance. A query that finds too few rows there is compared with all.
 """
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.executor import ship_by_value
 from tidewater.llm import vectors
 from tidewater.llm.batches import map_batches
-from tidewater.session import read_table
+from tidewater.session import read_table, work_dir
 
 TABLES = 6
 PROBES = 20
@@ -74,8 +76,10 @@ def nearest(table: DataFrame, key: str, vector: str, asked: str, most: int = NEI
 
     Null and zero vectors, those with null or non-finite numbers, those of another length
     than most, and rows without a key take no part. Rows that share a key count as the
-    same row. More tables or probes find more of the true neighbours and compare more.
+    same row. More tables or probes find more of the true neighbours and compare more. Each
+    query gets ``most`` neighbours, or all other rows if there are fewer.
     """
+    work_dir(table.sparkSession)
     rows = (table.withColumn("_asked", F.coalesce(F.expr(asked), F.lit(False)))
             .select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"),
                     F.col("_asked").alias("asked"))
@@ -83,9 +87,19 @@ def nearest(table: DataFrame, key: str, vector: str, asked: str, most: int = NEI
     rows = rows.where(F.size("vector") == F.lit(vectors.common_length(rows)))
     held = vectors.distinct_vectors(rows, most + 1)
     queries = rows.where("asked").select("id", "vector").join(held.select("vector", "name"), "vector")
-    found = vectors.best_in_cells(
-        _filed(queries.select("name", "vector").distinct(), tables, probes), _filed(held, tables, 1), most + 1, distances)
-    return vectors.ranked(queries, found, most).withColumnRenamed("cost", "distance")
+    names = queries.select("name", "vector").distinct()
+
+    def matches(names: DataFrame, tables: int, probes: int) -> DataFrame:
+        found = vectors.best_in_cells(_filed(names, tables, probes), _filed(held, tables, 1), most + 1, distances)
+        return vectors.best_matches(found, most + 1)
+
+    best = matches(names, tables, probes).checkpoint()
+    full = best.groupBy("name").count().where(F.col("count") > most).select("name")
+    short = names.join(full, "name", "left_anti").checkpoint()
+    if not short.isEmpty():
+        # one table files every row under exactly one axis, so all its axes hold each row once
+        best = best.join(full, "name", "left_semi").unionByName(matches(short, 1, sys.maxsize))
+    return vectors.ranked(queries, best.withColumn("ids", F.array("id")).drop("id"), most).withColumnRenamed("cost", "distance")
 
 
 def nearest_job(spark: SparkSession, data_dir: str, every: int = 100) -> DataFrame:

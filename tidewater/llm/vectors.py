@@ -85,14 +85,20 @@ def best_in_cells(queries: DataFrame, rows: DataFrame, keep: int,
             .applyInArrow(compare, "name string, cost double, ids array<bigint>"))
 
 
+def best_matches(found: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` best matches of each name, (name, cost, id), from those that best_in_cells
+    gives, where the same match may come from several cells."""
+    per_name = Window.partitionBy("name").orderBy("cost", "id")
+    return (found.withColumn("id", F.explode("ids")).select("name", "cost", "id").distinct()
+            .withColumn("n", F.row_number().over(per_name)).where(F.col("n") <= keep).drop("n"))
+
+
 def ranked(asked: DataFrame, found: DataFrame, most: int) -> DataFrame:
     """The ``most`` best matches of each query row: (query_id, rank from 1, id, cost).
 
     ``asked`` has (id, name); ``found`` has matches of each name as best_in_cells gives
-    them, where the same match may come from several cells. A query's own id is left out."""
-    per_name = Window.partitionBy("name").orderBy("cost", "id")
-    matches = (found.withColumn("id", F.explode("ids")).select("name", "cost", "id").distinct()
-               .withColumn("n", F.row_number().over(per_name)).where(F.col("n") <= most + 1).drop("n"))
+    them. A query's own id is left out."""
+    matches = best_matches(found, most + 1)
     per_query = Window.partitionBy("query_id").orderBy("cost", "id")
     return (asked.select(F.col("id").alias("query_id"), "name").distinct().join(matches, "name")
             .where("id <> query_id").withColumn("rank", F.row_number().over(per_query))
