@@ -33,9 +33,10 @@ def interleave(rows: DataFrame, by: str, key: str, shards: int = SHARDS, seed: i
     total = ranked.count()
     place = F.col("_place") - 1
     shard = F.expr(f"(_place - 1) * {shards} div {max(total, 1)}")
-    first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return (numbered.withColumn("shard", shard.cast("int"))
-            .withColumn("slot", place - first).select(*columns, "shard", "slot"))
+    first = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
+    # shard stays a bigint until its first place is known: the product outgrows an int
+    return (numbered.withColumn("shard", shard).withColumn("slot", place - first)
+            .select(*columns, F.col("shard").cast("int").alias("shard"), "slot"))
 
 
 def shard_documents_job(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
