@@ -36,10 +36,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the least id of each group of near-duplicates; of its repeated rows,
-    one."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text")
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    one. Documents that share an id, or have none, are told apart by their texts, and one
+    without an id stays only where no other of its group has one."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+    named = docs.withColumn("_row", row)
+    groups = simhash.near_duplicates(named, "_row", "text")
+    kept = groups.where(F.col("_row") == F.col("component_id")).select(F.col("_row").alias("kept")).distinct()
+    return (named.join(kept, F.col("_row") == F.col("kept"), "left_semi").drop("_row")
+            .dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

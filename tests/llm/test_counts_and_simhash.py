@@ -4,6 +4,7 @@ import random
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import simhash, token_counts
 from tidewater.llm.components import connected_components
 
@@ -59,3 +60,15 @@ def test_groups_hold_copies_and_odd_rows(spark):
     got = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(frame, "doc_id", "text").collect()}
     assert got == {(5, 3), (3, 3), (9, 8), (8, 8), (None, None), (1, 1)}
     assert simhash.near_duplicates(frame.limit(0), "doc_id", "text").where(F.lit(True)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # made-up texts; several documents without an id or with the same one
+    rows = [(None, "a text of its own"), (None, "one two three four"), (None, "One two  three four"), (5, "one two three four"),
+            (7, "red green blue black"), (7, "six seven eight nine"), (6, "six  seven eight nine"), (7, "red green blue black"),
+            (None, "left right up down"), (None, "left  right up down")]
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(
+        spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()]
+    assert len(kept) == 5 and {(i, " ".join(text.split())) for i, text in kept} == {
+        (None, "a text of its own"), (5, "one two three four"), (7, "red green blue black"), (6, "six seven eight nine"),
+        (None, "left right up down")}
