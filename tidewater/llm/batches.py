@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tidewater.executor import ship_by_value
 
 TYPES = {"boolean": pa.bool_(), "int": pa.int32(), "long": pa.int64(), "double": pa.float64(),
-         "string": pa.string(), "binary": pa.binary()}
+         "string": pa.string(), "binary": pa.binary(), "doubles": pa.list_(pa.float64())}
 
 
 def map_batches(frame: DataFrame, keep: list[str], types: dict[str, str],
