@@ -34,9 +34,24 @@ def test_words_equal_the_tokenizer_library(tokenizers_dir):
     path = os.path.join(tokenizers_dir, packing.TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    encode = packing.WordEncoder(path)
-    for text in filter(None, TEXTS):
-        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    encode, texts = packing.WordEncoder(path), [text or "" for text in TEXTS]
+    for _ in range(2):  # with new words, then with known ones
+        for text, ids in zip(texts, encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_one_very_long_word(tokenizers_dir):
+    from tokenizers import Tokenizer
+    path, text = os.path.join(tokenizers_dir, packing.TOKENIZER_FILE), "漢字かな" * 50_000
+    ids, = packing.WordEncoder(path)([text])
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_packing_needs_few_more_sequences_than_the_tokens_fill(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "0 AS piece", "pmod(xxhash64(id), 300) + 1 AS length")
+    packed = packing.pack(rows, ["doc_id", "piece"], length=512).agg(
+        F.countDistinct("sequence_id").alias("sequences"), F.sum("length").alias("tokens")).first()
+    assert packed.sequences <= 1.02 * packed.tokens / 512 + 8  # each task leaves some sequences open
 
 
 def test_packing_keeps_every_piece_and_overlaps_none(spark, documents, tokenizers_dir):

@@ -5,8 +5,12 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
 OPEN_SEQUENCES = 16_384
+#: Words are remembered up to so many characters; texts are encoded in slices of about so many.
+CACHED_CHARACTERS = 6_000_000
+SLICE_CHARACTERS = 4_000_000
 
 
 class WordEncoder:
@@ -26,7 +33,8 @@ class WordEncoder:
 
     The tokenizer normalises (NFC, lower case), drops white space and encodes each match
     of its split pattern by itself. Words repeat far more often than texts, so each
-    distinct word of a task is encoded once by the library's model.
+    distinct word is encoded once and remembered; texts are split into words, and their
+    ids gathered, as whole arrays.
     """
 
     def __init__(self, path: str):
@@ -35,29 +43,75 @@ class WordEncoder:
 
         with open(path, encoding="utf-8") as file:
             pattern = json.load(file)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.model = Tokenizer.from_file(path).model
-        self.split = regex.compile(pattern).findall
+        self.model = Tokenizer.from_file(path)
+        self.model.normalizer = None
+        self.model.pre_tokenizer = pre_tokenizers.Sequence([])  # parts come split already
+        self.model.encode_special_tokens = True
+        self.split = regex.compile(rf"{pattern}|\n").findall
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.forget()
 
-    def part(self, part: str) -> bytes:
-        if part not in self.parts:
-            mapped = part if part.isascii() and part.isprintable() else self.as_bytes(part)[0][0]
-            self.parts[part] = np.array([t.id for t in self.model.tokenize(mapped)], "<u4").tobytes()
-        return self.parts[part]
+    def forget(self) -> None:
+        self.words: dict[str, int] = {}
+        self.characters = 0
+        self.ids, self.starts, self.sizes = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def word(self, word: str) -> bytes:
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``, which hold no line feed."""
+        text = "\n".join([*words, ""])
         # letter by letter as the tokenizer does: a final sigma stays one
-        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        ids = self.words[word] = b"".join(map(self.part, self.split(plain)))
-        return ids
-
-    def __call__(self, text: str) -> bytes:
-        if len(self.words) > 250_000:  # bounds memory; words are encoded anew when met again
-            self.words, self.parts = {}, {}
-        known = self.words
-        return b"".join([known[w] if w in known else self.word(w) for w in text.replace("\n", " ").split(" ")])
+        plain = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        parts = pa.array(self.split(plain)).dictionary_encode()
+        distinct, places = parts.dictionary.to_numpy(zero_copy_only=False).tolist(), parts.indices.to_numpy()
+        ends = places == distinct.index("\n")
+        mapped = [part if part.isascii() and part.isprintable() else self.as_bytes(part)[0][0] for part in distinct]
+        mapped[distinct.index("\n")] = ""
+        encoded = self.model.encode(mapped, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(mapped))
+        ids, reached = gather(np.array(encoded.ids, "<u4"), np.cumsum(sizes) - sizes, sizes, places)
+        reached = np.append(0, reached[1:][ends])
+        self.words.update(zip(words, range(len(self.words), len(self.words) + len(words))))
+        self.starts = np.append(self.starts, reached[:-1] + len(self.ids))
+        self.sizes = np.append(self.sizes, np.diff(reached))
+        self.ids = np.append(self.ids, ids)
+        self.characters += len(text)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
+        if self.characters > CACHED_CHARACTERS:  # bounds memory; words are encoded anew when met again
+            self.forget()
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.words]
+        if new:
+            self.learn(new)
+        known = np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))
+        ids, reached = gather(self.ids, self.starts, self.sizes, known[words.indices.to_numpy()])
+        data, cuts = ids.tobytes(), (4 * reached[split.offsets.to_numpy()]).tolist()
+        return [data[begin:end] for begin, end in zip(cuts, cuts[1:])]
+
+
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The listed ``runs`` of ``values`` one after another, and where each begins there, with the end."""
+    length = sizes[runs]
+    reached = np.append(0, np.cumsum(length))
+    places = np.repeat((starts[runs] - reached[:-1]).astype(np.int32), length)
+    places += np.arange(reached[-1], dtype=np.int32)
+    return values[places], reached
+
+
+def slices(texts: list[str], characters: int = SLICE_CHARACTERS) -> Iterator[list[str]]:
+    """Texts in their order, in slices that end once they hold so many characters."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text)
+        if size >= characters:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
 
 
 def token_pieces(documents: DataFrame, key: str, text: str, tokenizer_file: str, length: int = SEQUENCE_LENGTH,
@@ -73,8 +127,9 @@ def token_pieces(documents: DataFrame, key: str, text: str, tokenizer_file: str,
 
         def cut(batch):
             rows, starts, pieces = [], [], []
-            for row, content in enumerate(batch.column("text").to_pylist()):
-                ids = encode(content) + end
+            encoded = chain.from_iterable(map(encode, slices(batch.column("text").to_pylist())))
+            for row, ids in enumerate(encoded):
+                ids += end
                 for at in range(0, len(ids), size):
                     rows.append(row)
                     starts.append(at // 4)

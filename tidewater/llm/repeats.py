@@ -5,15 +5,18 @@ start wherever it is the least of a window, so equal passages get equal phrases
 surrounds them. Every string of ``length`` bytes belongs to the first phrase start in it
 that its own content fixes (its anchor), and neighbouring strings share their anchor.
 Corpus order is needed only to bring equal continuations of an anchor together, and
-digests of these continuations do that without sorting suffixes:
+digests of these continuations do that without sorting suffixes. Strings are judged
+together as long as possible, first all of an anchor, then runs of BLOCK neighbours:
 
-* anchors whose common part (``core``) occurs once hold no repeated string;
-* anchors whose whole surroundings (``whole``) recur hold only repeated strings;
-* only where the two disagree, at the edges of a repeat, are single strings compared.
+* where the part common to such a group (``core``) occurs once, no string is repeated;
+* where all that the group covers (``whole``) recurs, all strings are repeated;
+* only where the two disagree, at the edges of a repeat, is the group taken apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +27,9 @@ from tidewater.operators.joins import splittable
 from tidewater.session import read_table, work_dir
 
 LENGTH = 400
-WINDOW = 112
+WINDOW = 256
 GRAM = 8
+BLOCK = 24
 
 
 def phrase_starts(text: bytes, length: int, window: int) -> tuple[list[int], list[int], list[int]]:
@@ -61,43 +65,101 @@ def _digest(data: bytes) -> int:
 
 
 def _anchors(texts: DataFrame, length: int, window: int) -> DataFrame:
+    """All strings of every text, grouped by anchor."""
     def parse(batch):
-        rows, found = [], {"first": [], "last": [], "core": [], "whole": []}
+        rows, found = [], {"anchor": [], "first": [], "last": [], "core": [], "whole": []}
         for row, text in enumerate(batch.column("text").to_pylist()):
             text = text.encode()
             for anchor, first, last in zip(*phrase_starts(text, length, window)):
                 rows.append(row)
+                found["anchor"].append(anchor)
                 found["first"].append(first)
                 found["last"].append(last)
                 found["core"].append(_digest(text[anchor:anchor + length - window + 1]))
                 found["whole"].append(_digest(text[first:last + length]))
         return rows, found
 
-    return map_batches(texts, ["text_id", "n_bytes"],
-                       {"first": "int", "last": "int", "core": "long", "whole": "long"}, lambda: parse)
+    types = {"anchor": "int", "first": "int", "last": "int", "core": "long", "whole": "long"}
+    return map_batches(texts, ["text_id", "n_bytes"], types, lambda: parse)
 
 
-def _strings(texts: DataFrame, length: int) -> DataFrame:
-    """One row per string of the listed ``ranges``: its digest, where it starts, and whether
-    it is ``open``, that is not known as repeated."""
-    def compare(batch):
-        rows, found, seen = [], {"digest": [], "at": [], "open": []}, set()
-        ids = zip(batch.column("text_id").to_pylist(), batch.column("n_bytes").to_pylist())
-        for row, (text_id, text, ranges) in enumerate(zip(
-                ids, batch.column("text").to_pylist(), batch.column("ranges").to_pylist())):
-            if text_id in seen:  # a copy: all its strings are known as repeated
-                continue
+def _texts_once(batch, seen: set) -> Iterator[tuple[int, bytes, list[dict]]]:
+    """Each text with the ``ranges`` to look into. All strings of a text with copies are known as
+    repeated, so further copies would add nothing."""
+    ids = zip(batch.column("text_id").to_pylist(), batch.column("n_bytes").to_pylist())
+    for row, (text_id, text, ranges) in enumerate(zip(
+            ids, batch.column("text").to_pylist(), batch.column("ranges").to_pylist())):
+        if text_id not in seen:
             seen.add(text_id)
-            text = text.encode()
-            for part in ranges:
-                for at in range(part["first"], part["last"] + 1):
-                    rows.append(row)
-                    found["digest"].append(_digest(text[at:at + length]))
-                    found["at"].append(at)
-                    found["open"].append(part["open"])
-        return rows, found
+            yield row, text.encode(), ranges
+
+
+def _blocks(texts: DataFrame, length: int) -> DataFrame:
+    """The strings of the listed ranges in groups of neighbours, counted from their anchor."""
+    def start():
+        seen = set()
+
+        def cut(batch):
+            rows, found = [], {"anchor": [], "first": [], "last": [], "open": [], "core": [], "whole": []}
+            for row, text, ranges in _texts_once(batch, seen):
+                for part in ranges:
+                    anchor, at = part["anchor"], part["first"]
+                    while at <= part["last"]:
+                        near = (anchor - at) // BLOCK * BLOCK  # the group's least distance from the anchor
+                        last = min(anchor - near, part["last"])
+                        rows.append(row)
+                        found["anchor"].append(anchor)
+                        found["first"].append(at)
+                        found["last"].append(last)
+                        found["open"].append(part["open"])
+                        found["core"].append(_digest(text[anchor - near:anchor - near - BLOCK + 1 + length]))
+                        found["whole"].append(_digest(text[at:last + length]))
+                        at = last + 1
+            return rows, found
+
+        return cut
+
+    types = {"anchor": "int", "first": "int", "last": "int", "open": "boolean", "core": "long", "whole": "long"}
+    return map_batches(texts, ["text_id", "n_bytes"], types, start)
+
 
-    return map_batches(texts, ["text_id", "n_bytes"], {"digest": "long", "at": "int", "open": "boolean"}, lambda: compare)
+def _strings(texts: DataFrame, length: int) -> DataFrame:
+    """One row per string of the listed ranges: its 128-bit digest, where it starts, and whether it
+    is ``open``, that is not known as repeated."""
+    def start():
+        from xxhash import xxh3_128_digest
+
+        seen = set()
+
+        def compare(batch):
+            rows, found = [], {"digest": [], "at": [], "open": []}
+            for row, text, ranges in _texts_once(batch, seen):
+                for part in ranges:
+                    for at in range(part["first"], part["last"] + 1):
+                        rows.append(row)
+                        found["digest"].append(xxh3_128_digest(text[at:at + length]))
+                        found["at"].append(at)
+                        found["open"].append(part["open"])
+            return rows, found
+
+        return compare
+
+    return map_batches(texts, ["text_id", "n_bytes"], {"digest": "binary", "at": "int", "open": "boolean"}, start)
+
+
+def _sift(groups: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of the open groups that consist of repeated strings, and per text the ``ranges`` of
+    those left to take apart, with one of each kind that may hold the same strings."""
+    place = F.struct("text_id", "n_bytes", "anchor", "first", "last")
+    classes = groups.groupBy("core", "whole").agg(
+        F.count(F.lit(1)).alias("n"), F.min(place).alias("place"), ((F.count(F.lit(1)) == 1) & F.max("open")).alias("open"))
+    certain = groups.where("open").join(splittable(classes.where("n > 1").select("core", "whole")), ["core", "whole"]).select(
+        "text_id", "n_bytes", F.col("first").alias("start"), (F.col("last") + length).alias("end")).distinct()
+    edges = classes.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.max("open").alias("open")).where(
+        "kinds > 1 and open").select("core")
+    ranges = (splittable(classes).join(splittable(edges), "core").groupBy("place.text_id", "place.n_bytes")
+              .agg(F.collect_list(F.struct("place.anchor", "place.first", "place.last", "open")).alias("ranges")))
+    return certain, ranges
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -131,21 +193,15 @@ def remove_repeats(documents: DataFrame, text: str, length: int = LENGTH, window
     recurring = anchors.groupBy("core").count().where("count > 1").select("core")
     hits = anchors.join(splittable(recurring), "core").checkpoint()
 
-    place = F.struct("text_id", "n_bytes", "first", "last")
-    classes = hits.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
-    certain = hits.join(splittable(classes.where("n > 1").select("core", "whole")), ["core", "whole"]).select(
-        "text_id", "n_bytes", F.col("first").alias("start"), (F.col("last") + length).alias("end")).distinct()
-    edges = classes.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("fewest")).where(
-        "kinds > 1 and fewest = 1").select("core")
-    ranges = (splittable(classes).join(splittable(edges), "core").groupBy("place.text_id", "place.n_bytes")
-              .agg(F.collect_list(F.struct(F.col("place.first").alias("first"), F.col("place.last").alias("last"),
-                                           (F.col("n") == 1).alias("open"))).alias("ranges")))
+    certain, ranges = _sift(hits.withColumn("open", F.lit(True)), length)
+    blocks = _blocks(texts.join(splittable(ranges), ["text_id", "n_bytes"]), length)
+    certain_blocks, ranges = _sift(blocks, length)
     strings = _strings(texts.join(splittable(ranges), ["text_id", "n_bytes"]), length)
     repeated = strings.groupBy("digest").count().where("count > 1").select("digest")
     single = strings.where("open").join(splittable(repeated), "digest").select(
         "text_id", "n_bytes", F.col("at").alias("start"), (F.col("at") + length).alias("end"))
 
-    spans = (certain.unionByName(single).groupBy("text_id", "n_bytes")
+    spans = (certain.unionByName(certain_blocks).unionByName(single).groupBy("text_id", "n_bytes")
              .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
     def cut(batch):

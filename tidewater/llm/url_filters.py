@@ -43,7 +43,7 @@ def _key(domain_labels: Column, path: Column) -> Column:
 
 def judge(urls: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Add ``rule`` (``host/path`` text of the longest fitting rule, else null) and
-    ``verdict`` to ``urls`` (any columns, with host and path).
+    ``verdict`` to ``urls`` (any columns, with host and path; columns of these names are replaced).
 
     ``rules`` has host, path and verdict. Of rules with equal host and path the greatest
     verdict holds (block before allow); rules with a null part are ignored. Each distinct
@@ -75,7 +75,7 @@ def judge(urls: DataFrame, rules: DataFrame, default: str = "allow") -> DataFram
     found = (carried.select("lookup_id.host", "lookup_id.path", fitting.alias("best"))
              .groupBy("host", "path").agg(F.max("best").alias("best")))
     return (urls.join(splittable(found), ["host", "path"], "left")
-            .select(*[urls[c] for c in urls.columns if c not in ("host", "path")], "host", "path",
+            .select(*[urls[c] for c in urls.columns if c not in ("host", "path", "rule", "verdict")], "host", "path",
                     F.col("best.rule").alias("rule"),
                     F.coalesce(F.col("best.verdict"), F.lit(default)).alias("verdict")))
 
