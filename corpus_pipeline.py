@@ -21,6 +21,21 @@ from tidewater.session import new_output_dir, read_table
 LEAST_SCORE = 0.5
 LEAST_CERTAINTY = 0.75
 
+#: Bytes from which on a passage counts as repeated: fifty short words.
+PASSAGE_BYTES = 200
+PASSAGE_WINDOW = 112
+
+
+def _unnamed(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with numbered column names, so that no column of theirs can clash with one that an
+    operator adds, and the new name of each column."""
+    names = {name: f"column_{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def _named(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    return docs.select(*[F.col(new).alias(name) for name, new in names.items()])
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a recognisable language, learned from the labels of ``docs`` themselves.
@@ -29,31 +44,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = language.learn(docs, "text", "lang")
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, "text", model, certainty="_certainty")
-    known = (F.col("score") >= LEAST_SCORE) | (F.col("_certainty") >= LEAST_CERTAINTY)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & known).select(*docs.columns)
+    unnamed, names = _unnamed(docs)
+    found = language.identify(unnamed, names["text"], model, certainty="certainty")
+    known = (F.col("score") >= LEAST_SCORE) | (F.col("certainty") >= LEAST_CERTAINTY)
+    return _named(found.where((F.col("lang_pred") != language.UNDETERMINED) & known), names)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the least id of each group of near-duplicates; of its repeated rows,
     one. Documents that share an id, or have none, are told apart by their texts, and one
     without an id stays only where no other of its group has one."""
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
-    named = docs.withColumn("_row", row)
-    groups = simhash.near_duplicates(named, "_row", "text")
-    kept = groups.where(F.col("_row") == F.col("component_id")).select(F.col("_row").alias("kept")).distinct()
-    return (named.join(kept, F.col("_row") == F.col("kept"), "left_semi").drop("_row")
-            .dropDuplicates(["doc_id", "text"]))
+    unnamed, names = _unnamed(docs)
+    key, text = names["doc_id"], names["text"]
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    rows = unnamed.withColumn("row", row)
+    groups = simhash.near_duplicates(rows, "row", text)
+    kept = groups.where(F.col("row") == F.col("component_id")).select(F.col("row").alias("kept")).distinct()
+    return _named(rows.join(kept, F.col("row") == F.col("kept"), "left_semi").dropDuplicates([key, text]), names)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that also occur elsewhere. A document that is nothing
-    but such passages stays with an empty text."""
-    cut = repeats.remove_repeats(docs, "text")
+    """Documents without the passages of PASSAGE_BYTES or more that also occur elsewhere. All copies of
+    a passage go: what many documents share is boilerplate or quoted, and none of them owns it. A
+    document that is nothing but such passages stays with an empty text."""
+    unnamed, names = _unnamed(docs)
+    cut = repeats.remove_repeats(unnamed, names["text"], PASSAGE_BYTES, PASSAGE_WINDOW)
     text = F.col("kept").cast("string")
     # a cut may leave part of a character at its edge
     text = F.when(F.col("spans") == "", text).otherwise(F.translate(F.make_valid_utf8(text), "�", ""))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    rest = _named(cut.withColumn(names["text"], text), names)
+    return rest.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in names else rest
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
