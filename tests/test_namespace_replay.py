@@ -1,3 +1,5 @@
+import pytest
+
 from tidewater.plans.namespace_replay import replay
 from tidewater.session import read_table
 
@@ -71,7 +73,8 @@ def test_replay_matches_sequential(spark, small_dir):
     assert sorted(r.path for r in namespace.collect()) == paths
 
 
-def test_replay_sees_earlier_changes(spark):
+@pytest.mark.parametrize("first_id", [0, 2 ** 53, 2 ** 63 - 20, -2 ** 63])
+def test_replay_sees_earlier_changes(spark, first_id):
     # made-up log: each request depends on the one before it
     nodes = spark.createDataFrame([("/a", "/", "a", "DIR", "i1", None)],
                                   "path string, parent string, name string, type string, id string, content string")
@@ -80,7 +83,7 @@ def test_replay_sees_earlier_changes(spark):
            (7, "mkdir", "/z/y", None), (8, "ls", "/z", None), (9, "rmdir", "/a", None)]
     import datetime as dt
     requests = spark.createDataFrame(
-        [(i, op, p, c, dt.datetime(2023, 1, 1, 0, 0, i)) for i, op, p, c in log],
+        [(first_id + i, op, p, c, dt.datetime(2023, 1, 1, 0, 0, i)) for i, op, p, c in log],
         "request_id bigint, op string, path string, content string, requested_at timestamp")
     outcomes, namespace = replay(nodes, requests)
     got = [r.outcome for r in outcomes.orderBy("request_id").collect()]

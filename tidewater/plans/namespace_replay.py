@@ -96,17 +96,19 @@ def _changes(decided: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _views(reqs: DataFrame, nodes: DataFrame, events: DataFrame, deltas: DataFrame) -> DataFrame:
     snap = nodes.select(F.col("path").alias("_sp"), F.col("type").alias("_st"))
     kids = nodes.groupBy(F.col("parent").alias("_kp")).agg(F.count(F.lit(1)).alias("_kids"))
-    on_target = reqs.where(F.col("target").isNotNull()).select(
-        F.col("target").alias("key"), F.col("seq").alias("order"), (F.col("request_id") * 2).alias("lookup_id"))
-    on_parent = reqs.where(F.col("parent").isNotNull()).select(
-        F.col("parent").alias("key"), F.col("seq").alias("order"), (F.col("request_id") * 2 + 1).alias("lookup_id"))
-    states = carry_before(events, on_target.unionByName(on_parent), "last")
-    st_t = states.where(F.col("lookup_id") % 2 == 0).select(
-        (F.col("lookup_id") / 2).cast("bigint").alias("lookup_id"), F.col("carried").alias("_et"))
-    st_p = states.where(F.col("lookup_id") % 2 == 1).select(
-        ((F.col("lookup_id") - 1) / 2).cast("bigint").alias("lookup_id"), F.col("carried").alias("_ep"))
-    cc = carry_before(deltas, on_target, "sum").select(
-        (F.col("lookup_id") / 2).cast("bigint").alias("lookup_id"), F.col("carried").alias("_dc"))
+
+    def lookups(place: str) -> DataFrame:
+        return reqs.where(F.col(place).isNotNull()).select(
+            F.col(place).alias("key"), F.col("seq").alias("order"),
+            F.struct("request_id", F.lit(place).alias("place")).alias("lookup_id"))
+
+    def answers(found: DataFrame, place: str, name: str) -> DataFrame:
+        return found.where(F.col("lookup_id.place") == place).select(
+            F.col("lookup_id.request_id").alias("lookup_id"), F.col("carried").alias(name))
+
+    states = carry_before(events, lookups("target").unionByName(lookups("parent")), "last")
+    st_t, st_p = answers(states, "target", "_et"), answers(states, "parent", "_ep")
+    cc = answers(carry_before(deltas, lookups("target"), "sum"), "target", "_dc")
     out = (reqs.join(st_t, F.col("request_id") == st_t["lookup_id"], "left").drop("lookup_id")
            .join(st_p, F.col("request_id") == st_p["lookup_id"], "left").drop("lookup_id")
            .join(cc, F.col("request_id") == cc["lookup_id"], "left").drop("lookup_id")
