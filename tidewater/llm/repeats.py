@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,48 +68,61 @@ def _digest(data: bytes) -> int:
 def _anchors(texts: DataFrame, length: int, window: int) -> DataFrame:
     """All strings of every text, grouped by anchor."""
     def parse(batch):
-        rows, found = [], {"anchor": [], "first": [], "last": [], "core": [], "whole": []}
+        rows, found = [], {"first": [], "last": [], "core": [], "whole": []}
         for row, text in enumerate(batch.column("text").to_pylist()):
             text = text.encode()
             for anchor, first, last in zip(*phrase_starts(text, length, window)):
                 rows.append(row)
-                found["anchor"].append(anchor)
                 found["first"].append(first)
                 found["last"].append(last)
                 found["core"].append(_digest(text[anchor:anchor + length - window + 1]))
                 found["whole"].append(_digest(text[first:last + length]))
         return rows, found
 
-    types = {"anchor": "int", "first": "int", "last": "int", "core": "long", "whole": "long"}
+    types = {"first": "int", "last": "int", "core": "long", "whole": "long"}
     return map_batches(texts, ["text_id", "n_bytes"], types, lambda: parse)
 
 
+def _packed(texts: DataFrame, others: list[str]) -> DataFrame:
+    """``texts`` with their bytes compressed: they are shuffled once for all later steps."""
+    def pack(batch):
+        return None, {"packed": [pa.compress(text.encode(), "zstd", asbytes=True) for text in batch.column("text").to_pylist()]}
+
+    return map_batches(texts, [*others, "text_id", "n_bytes"], {"packed": "binary"}, lambda: pack)
+
+
+def _unpacked(packed: bytes, n_bytes: int) -> bytes:
+    return pa.decompress(packed, n_bytes, "zstd", asbytes=True) if n_bytes else b""
+
+
 def _texts_once(batch, seen: set) -> Iterator[tuple[int, bytes, list[dict]]]:
     """Each text with the ``ranges`` to look into. All strings of a text with copies are known as
     repeated, so further copies would add nothing."""
     ids = zip(batch.column("text_id").to_pylist(), batch.column("n_bytes").to_pylist())
-    for row, (text_id, text, ranges) in enumerate(zip(
-            ids, batch.column("text").to_pylist(), batch.column("ranges").to_pylist())):
+    for row, (text_id, packed, ranges) in enumerate(zip(
+            ids, batch.column("packed").to_pylist(), batch.column("ranges").to_pylist())):
         if text_id not in seen:
             seen.add(text_id)
-            yield row, text.encode(), ranges
+            yield row, _unpacked(packed, text_id[1]), ranges
 
 
-def _blocks(texts: DataFrame, length: int) -> DataFrame:
-    """The strings of the listed ranges in groups of neighbours, counted from their anchor."""
+def _blocks(texts: DataFrame, length: int, window: int) -> DataFrame:
+    """The strings of the listed ranges in groups of neighbours, counted from their anchor. Anchors
+    are found anew in these texts, which is cheaper than shuffling them with every range."""
     def start():
         seen = set()
 
         def cut(batch):
-            rows, found = [], {"anchor": [], "first": [], "last": [], "open": [], "core": [], "whole": []}
+            rows, found = [], {"first": [], "last": [], "open": [], "core": [], "whole": []}
             for row, text, ranges in _texts_once(batch, seen):
+                positions, firsts, _ = phrase_starts(text, length, window)
+                anchors = dict(zip(firsts, positions))
                 for part in ranges:
-                    anchor, at = part["anchor"], part["first"]
+                    anchor, at = anchors[part["first"]], part["first"]
                     while at <= part["last"]:
                         near = (anchor - at) // BLOCK * BLOCK  # the group's least distance from the anchor
                         last = min(anchor - near, part["last"])
                         rows.append(row)
-                        found["anchor"].append(anchor)
                         found["first"].append(at)
                         found["last"].append(last)
                         found["open"].append(part["open"])
@@ -119,7 +133,7 @@ def _blocks(texts: DataFrame, length: int) -> DataFrame:
 
         return cut
 
-    types = {"anchor": "int", "first": "int", "last": "int", "open": "boolean", "core": "long", "whole": "long"}
+    types = {"first": "int", "last": "int", "open": "boolean", "core": "long", "whole": "long"}
     return map_batches(texts, ["text_id", "n_bytes"], types, start)
 
 
@@ -150,15 +164,18 @@ def _strings(texts: DataFrame, length: int) -> DataFrame:
 def _sift(groups: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """Spans of the open groups that consist of repeated strings, and per text the ``ranges`` of
     those left to take apart, with one of each kind that may hold the same strings."""
-    place = F.struct("text_id", "n_bytes", "anchor", "first", "last")
+    place = F.struct("text_id", "n_bytes", "first", "last")
     classes = groups.groupBy("core", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(place).alias("place"), ((F.count(F.lit(1)) == 1) & F.max("open")).alias("open"))
-    certain = groups.where("open").join(splittable(classes.where("n > 1").select("core", "whole")), ["core", "whole"]).select(
+        F.count(F.lit(1)).alias("n"), F.min(place).alias("place"), F.max("open").alias("any_open")).withColumn(
+        "open", F.expr("n = 1 and any_open"))
+    # counted and judged by the same columns as the edges below, so that Spark groups once for both
+    recurring = classes.where("n > 1 and any_open").select("core", "whole")
+    certain = groups.where("open").join(splittable(recurring), ["core", "whole"]).select(
         "text_id", "n_bytes", F.col("first").alias("start"), (F.col("last") + length).alias("end")).distinct()
     edges = classes.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), F.max("open").alias("open")).where(
         "kinds > 1 and open").select("core")
-    ranges = (splittable(classes).join(splittable(edges), "core").groupBy("place.text_id", "place.n_bytes")
-              .agg(F.collect_list(F.struct("place.anchor", "place.first", "place.last", "open")).alias("ranges")))
+    ranges = (classes.join(splittable(edges), "core").groupBy("place.text_id", "place.n_bytes")
+              .agg(F.collect_list(F.struct("place.first", "place.last", "open")).alias("ranges")))
     return certain, ranges
 
 
@@ -185,7 +202,7 @@ def remove_repeats(documents: DataFrame, text: str, length: int = LENGTH, window
     if window > length - GRAM:
         raise ValueError("window must leave room for a hashed gram in each string")
     work_dir(documents.sparkSession)
-    others = [c for c in documents.columns if c not in (text, "text_id", "n_bytes", "kept", "spans", "ranges")]
+    others = [c for c in documents.columns if c not in (text, "text_id", "n_bytes", "kept", "spans", "ranges", "runs", "packed")]
     content = F.coalesce(F.col(text), F.lit(""))
     texts = documents.select(*others, F.xxhash64(content).alias("text_id"), F.octet_length(content).alias("n_bytes"),
                              content.alias("text"))
@@ -193,26 +210,31 @@ def remove_repeats(documents: DataFrame, text: str, length: int = LENGTH, window
     recurring = anchors.groupBy("core").count().where("count > 1").select("core")
     hits = anchors.join(splittable(recurring), "core").checkpoint()
 
+    texts = _packed(texts, others)
     certain, ranges = _sift(hits.withColumn("open", F.lit(True)), length)
-    blocks = _blocks(texts.join(splittable(ranges), ["text_id", "n_bytes"]), length)
+    blocks = _blocks(texts.join(splittable(ranges), ["text_id", "n_bytes"]), length, window)
     certain_blocks, ranges = _sift(blocks, length)
     strings = _strings(texts.join(splittable(ranges), ["text_id", "n_bytes"]), length)
     repeated = strings.groupBy("digest").count().where("count > 1").select("digest")
     single = strings.where("open").join(splittable(repeated), "digest").select(
         "text_id", "n_bytes", F.col("at").alias("start"), (F.col("at") + length).alias("end"))
 
-    spans = (certain.unionByName(certain_blocks).unionByName(single).groupBy("text_id", "n_bytes")
-             .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+    covered = (certain.unionByName(certain_blocks).unionByName(single).groupBy("text_id", "n_bytes")
+               .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+
+    def merge(batch):
+        runs = (merged([(r["start"], r["end"]) for r in ranges]) for ranges in batch.column("ranges").to_pylist())
+        return None, {"runs": [" ".join(f"{a}-{b}" for a, b in found) for found in runs]}
+
+    spans = map_batches(covered, ["text_id", "n_bytes"], {"runs": "string"}, lambda: merge)
 
     def cut(batch):
-        kept, runs_text = [], []
-        for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist()):
-            data, runs = text.encode(), merged([(r["start"], r["end"]) for r in ranges or ()])
-            ends = [0, *(end for _, end in runs)]
-            starts = [*(start for start, _ in runs), len(data)]
-            kept.append(b"".join(data[a:b] for a, b in zip(ends, starts)))
-            runs_text.append(" ".join(f"{a}-{b}" for a, b in runs))
-        return None, {"kept": kept, "spans": runs_text}
+        kept, spans = [], [runs or "" for runs in batch.column("runs").to_pylist()]
+        for packed, n_bytes, runs in zip(batch.column("packed").to_pylist(), batch.column("n_bytes").to_pylist(), spans):
+            data = _unpacked(packed, n_bytes)
+            edges = [0, *(int(edge) for run in runs.split() for edge in run.split("-")), len(data)]
+            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        return None, {"kept": kept, "spans": spans}
 
     return map_batches(texts.join(splittable(spans), ["text_id", "n_bytes"], "left"), [*others, "n_bytes"],
                        {"kept": "binary", "spans": "string"}, lambda: cut)
