@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tidewater.executor import ship_by_value
 from tidewater.llm.batches import map_batches
+from tidewater.llm.stages import stored
 from tidewater.operators.joins import splittable
-from tidewater.session import read_table, work_dir
+from tidewater.session import read_table
 
 LENGTH = 400
 WINDOW = 256
@@ -84,7 +85,7 @@ def _anchors(texts: DataFrame, length: int, window: int) -> DataFrame:
 
 
 def _packed(texts: DataFrame, others: list[str]) -> DataFrame:
-    """``texts`` with their bytes compressed: they are shuffled once for all later steps."""
+    """``texts`` with their bytes compressed, to be shuffled."""
     def pack(batch):
         return None, {"packed": [pa.compress(text.encode(), "zstd", asbytes=True) for text in batch.column("text").to_pylist()]}
 
@@ -176,7 +177,7 @@ def _sift(groups: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
         "kinds > 1 and open").select("core")
     ranges = (classes.join(splittable(edges), "core").groupBy("place.text_id", "place.n_bytes")
               .agg(F.collect_list(F.struct("place.first", "place.last", "open")).alias("ranges")))
-    return certain, ranges
+    return stored(certain), stored(ranges)
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -201,32 +202,33 @@ def remove_repeats(documents: DataFrame, text: str, length: int = LENGTH, window
     """
     if window > length - GRAM:
         raise ValueError("window must leave room for a hashed gram in each string")
-    work_dir(documents.sparkSession)
     others = [c for c in documents.columns if c not in (text, "text_id", "n_bytes", "kept", "spans", "ranges", "runs", "packed")]
     content = F.coalesce(F.col(text), F.lit(""))
     texts = documents.select(*others, F.xxhash64(content).alias("text_id"), F.octet_length(content).alias("n_bytes"),
                              content.alias("text"))
-    anchors = _anchors(texts.where(F.col("n_bytes") >= length).select("text_id", "n_bytes", "text"), length, window)
+    long = texts.where(F.col("n_bytes") >= length).select("text_id", "n_bytes", "text")
+    anchors = _anchors(long, length, window)
     recurring = anchors.groupBy("core").count().where("count > 1").select("core")
-    hits = anchors.join(splittable(recurring), "core").checkpoint()
+    hits = stored(anchors.join(splittable(recurring), "core").withColumn("open", F.lit(True)))
 
-    texts = _packed(texts, others)
-    certain, ranges = _sift(hits.withColumn("open", F.lit(True)), length)
-    blocks = _blocks(texts.join(splittable(ranges), ["text_id", "n_bytes"]), length, window)
+    key = ["text_id", "n_bytes"]
+    packed = _packed(long, [])
+    certain, ranges = _sift(hits, length)
+    blocks = stored(_blocks(packed.join(splittable(ranges), key), length, window))
     certain_blocks, ranges = _sift(blocks, length)
-    strings = _strings(texts.join(splittable(ranges), ["text_id", "n_bytes"]), length)
+    strings = _strings(packed.join(splittable(ranges), key), length)
     repeated = strings.groupBy("digest").count().where("count > 1").select("digest")
     single = strings.where("open").join(splittable(repeated), "digest").select(
-        "text_id", "n_bytes", F.col("at").alias("start"), (F.col("at") + length).alias("end"))
+        *key, F.col("at").alias("start"), (F.col("at") + length).alias("end"))
 
-    covered = (certain.unionByName(certain_blocks).unionByName(single).groupBy("text_id", "n_bytes")
+    covered = (certain.unionByName(certain_blocks).unionByName(single).groupBy(*key)
                .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
     def merge(batch):
         runs = (merged([(r["start"], r["end"]) for r in ranges]) for ranges in batch.column("ranges").to_pylist())
         return None, {"runs": [" ".join(f"{a}-{b}" for a, b in found) for found in runs]}
 
-    spans = map_batches(covered, ["text_id", "n_bytes"], {"runs": "string"}, lambda: merge)
+    spans = stored(map_batches(covered, key, {"runs": "string"}, lambda: merge))
 
     def cut(batch):
         kept, spans = [], [runs or "" for runs in batch.column("runs").to_pylist()]
@@ -236,7 +238,7 @@ def remove_repeats(documents: DataFrame, text: str, length: int = LENGTH, window
             kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
         return None, {"kept": kept, "spans": spans}
 
-    return map_batches(texts.join(splittable(spans), ["text_id", "n_bytes"], "left"), [*others, "n_bytes"],
+    return map_batches(_packed(texts, others).join(splittable(spans), key, "left"), [*others, "n_bytes"],
                        {"kept": "binary", "spans": "string"}, lambda: cut)
 
 
