@@ -85,7 +85,7 @@ def highest_scores(table: DataFrame, key: str, vector: str, asked: str, most: in
     def go_on(batch):
         found = vectors.matrix(batch.column("vector"))
         least, first = visited(found)
-        bound = np.sqrt(np.maximum((found ** 2).sum(1) + square + 2 * batch.column("cost").to_numpy(), 0))
+        bound = np.sqrt(np.maximum((found ** 2).sum(1) + square + 2 * batch.column("bound").to_numpy(), 0))
         row, ring = np.nonzero(~first & (least <= bound[:, None] + SLACK))
         return row, {"cell": cells[ring]}
 
@@ -98,8 +98,8 @@ def highest_scores(table: DataFrame, key: str, vector: str, asked: str, most: in
                                  filed, most + 1, scores).checkpoint()
     # the score that must be beaten: that of the last of the most + 1 best so far
     bounds = near.groupBy("name").agg(F.array_sort(F.collect_list("cost")).alias("costs")).select(
-        "name", F.coalesce(F.get("costs", F.lit(most)), F.lit(float("inf"))).alias("cost"))
-    rest = map_batches(asked_once.join(bounds, "name"), ["name", "vector"], {"cell": "long"}, lambda: go_on)
+        "name", F.coalesce(F.get("costs", F.lit(most)), F.lit(float("inf"))).alias("bound"))
+    rest = map_batches(asked_once.join(bounds, "name"), ["name", "vector", "bound"], {"cell": "long"}, lambda: go_on)
     found = near.unionByName(vectors.best_in_cells(rest, filed, most + 1, scores))
     return vectors.ranked(queries, found, most).withColumn("score", -F.col("cost")).drop("cost")
 

@@ -53,11 +53,14 @@ def best_in_cells(queries: DataFrame, rows: DataFrame, keep: int,
 
     ``queries`` has cell, name and vector, ``rows`` cell, ids and vector. ``measure`` gives
     a matrix of costs (queries x rows), least best. Returns (name, cost, ids): the ``keep``
-    best of every tile, ties to the least id.
+    best of every tile, ties to the least id. Where ``queries`` has a column ``bound``, rows
+    that cost more than it are left out.
     """
     def parts(table: DataFrame, name: str) -> DataFrame:
         return table.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias(name))
 
+    if "bound" not in queries.columns:
+        queries = queries.withColumn("bound", F.lit(float("inf")))
     sizes = parts(queries, "query_parts").join(parts(rows, "row_parts"), "cell")
 
     def tiled(table: DataFrame, own: str, other: str) -> DataFrame:
@@ -70,8 +73,10 @@ def best_in_cells(queries: DataFrame, rows: DataFrame, keep: int,
             held_ids = held.column("ids").to_pylist()
             order = np.array(sorted(range(len(held_ids)), key=lambda i: held_ids[i][0]))
             found = measure(matrix(asked.column("vector")), matrix(held.column("vector"))[order])
-            for name, cost in zip(asked.column("name").to_pylist(), found):
-                near = np.flatnonzero(cost <= np.partition(cost, keep - 1)[keep - 1]) if len(cost) > keep else np.arange(len(cost))
+            for name, bound, cost in zip(asked.column("name").to_pylist(), asked.column("bound").to_pylist(), found):
+                near = np.flatnonzero(cost <= bound)
+                if len(near) > keep:
+                    near = near[cost[near] <= np.partition(cost[near], keep - 1)[keep - 1]]
                 for i in near[np.argsort(cost[near], kind="stable")[:keep]].tolist():
                     names.append(name)
                     costs.append(cost[i])
@@ -80,7 +85,7 @@ def best_in_cells(queries: DataFrame, rows: DataFrame, keep: int,
                          "ids": pa.array(ids, pa.list_(pa.int64()))})
 
     keys = ["cell", "query_part", "row_part"]
-    return (tiled(queries.select("cell", "name", "vector"), "query_part", "row_part").groupBy(*keys)
+    return (tiled(queries.select("cell", "name", "vector", "bound"), "query_part", "row_part").groupBy(*keys)
             .cogroup(tiled(rows.select("cell", "ids", "vector"), "row_part", "query_part").groupBy(*keys))
             .applyInArrow(compare, "name string, cost double, ids array<bigint>"))
 
