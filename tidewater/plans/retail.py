@@ -356,9 +356,11 @@ def xml_entities(docs: DataFrame, out_dir: str, id_cols: list[str]) -> DataFrame
     """Read purchases, products and persons out of retail XML documents.
 
     Writes products (from products/product elements only), persons and a quarantine
-    of malformed documents under ``out_dir``; returns the purchase rows.
+    of malformed documents under ``out_dir``; returns the purchase rows. Documents are parsed
+    once, and the parsed ones stored there as well.
     """
-    parsed = parse_retail_docs(docs)
+    parse_retail_docs(docs).select(*id_cols, "doc", "well_formed").write.parquet(f"{out_dir}/parsed")
+    parsed = docs.sparkSession.read.parquet(f"{out_dir}/parsed")
     products_table(parsed).write.parquet(f"{out_dir}/products")
     persons_table(parsed).write.parquet(f"{out_dir}/persons")
     quarantine(parsed, id_cols).write.parquet(f"{out_dir}/quarantine")
