@@ -131,3 +131,16 @@ def test_keyed_table_keeps_the_last_record_whole(spark, tmp_path):
     assert sorted((r.id, r.file_name, r.title, r.isbn) for r in found.collect()) == [
         (1, "b.json", "late", None), (2, "a.json", None, "7")]
     assert spark.read.parquet(str(tmp_path / "out" / "without_id")).count() == 1
+
+
+def test_objects_of_a_long_file_are_passed_on_in_chunks(monkeypatch):
+    import pyarrow as pa
+
+    from tidewater.sources import books as src
+
+    monkeypatch.setattr(src, "_CHUNK", 10)
+    files = pa.RecordBatch.from_pydict({"file_name": ["a", "b"], "body": ['{"_id": 1} {"_id": 2}\n{"_id": 3} {"_i', ""]})  # made up, cut off
+    batches = list(src._split_objects(iter([files])))
+    assert [b.num_rows for b in batches] == [1, 1, 1, 1]
+    assert pa.Table.from_batches(batches).to_pylist()[2:] == [
+        {"file_name": "a", "ordinal": 3, "raw": '{"_id": 3}', "cut_at": None}, {"file_name": "a", "ordinal": 4, "raw": None, "cut_at": 33}]

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,15 +45,19 @@ EXPORT_HEADER = ["_id", "authors", "categories", "isbn", "longDescription", "pag
 
 _PIECES = "file_name string, ordinal int, raw string, cut_at long"
 _WS = " \t\n\r"
+# Characters of object texts passed on at once.
+_CHUNK = 4_000_000
 
 
-def _split_objects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _split_objects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Executor side: cut each body into JSON object texts; at the first piece that
-    does not parse as an object, stop and emit a cut-off marker for the file."""
+    does not parse as an object, stop and emit a cut-off marker for the file. One body is
+    held as text at a time, and pieces are passed on as soon as they fill a chunk."""
     decoder = json.JSONDecoder()
-    for pdf in batches:
-        rows = []
-        for name, body in zip(pdf["file_name"], pdf["body"]):
+    rows, size = [], 0
+    for batch in batches:
+        for name, body in zip(batch.column("file_name"), batch.column("body")):
+            name, body = name.as_py(), body.as_py()
             pos, ordinal, n = 0, 0, len(body)
             while True:
                 while pos < n and body[pos] in _WS:
@@ -69,15 +73,24 @@ def _split_objects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     break
                 ordinal += 1
                 rows.append((name, ordinal, body[pos:end], None))
+                size += end - pos
                 pos = end
-        yield pd.DataFrame(rows, columns=["file_name", "ordinal", "raw", "cut_at"]).astype(
-            {"ordinal": "int32", "cut_at": "Int64"})
+                if size >= _CHUNK:
+                    yield _pieces_batch(rows)
+                    rows, size = [], 0
+    yield _pieces_batch(rows)
+
+
+def _pieces_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = {"file_name": pa.string(), "ordinal": pa.int32(), "raw": pa.string(), "cut_at": pa.int64()}
+    columns = zip(*rows) if rows else [()] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types))
 
 
 def split_book_files(files: DataFrame) -> DataFrame:
     """(file_name, ordinal, raw, cut_at): one row per object text, plus one marker row
     (raw null, cut_at = character offset) per file cut off mid-object."""
-    return files.select("file_name", "body").mapInPandas(_split_objects, _PIECES)
+    return files.select("file_name", "body").mapInArrow(_split_objects, _PIECES)
 
 
 def parse_books(pieces: DataFrame) -> DataFrame:
