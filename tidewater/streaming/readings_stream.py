@@ -59,7 +59,8 @@ def current_means(spark: SparkSession, out_dir: str) -> DataFrame:
             .select("country", "year", "month", F.col("r.avg_aqi").alias("avg_aqi")))
 
 
-def monthly_stream_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def monthly_stream_job(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                       files_per_batch: int = 1) -> DataFrame:
     out_dir = out_dir or new_output_dir(spark, "aqi_monthly_stream")
-    start_monthly_stream(spark, source_dir, f"{out_dir}/means", f"{out_dir}/_checkpoint").awaitTermination()
+    start_monthly_stream(spark, source_dir, f"{out_dir}/means", f"{out_dir}/_checkpoint", files_per_batch).awaitTermination()
     return current_means(spark, f"{out_dir}/means")
