@@ -144,3 +144,18 @@ def test_objects_of_a_long_file_are_passed_on_in_chunks(monkeypatch):
     assert [b.num_rows for b in batches] == [1, 1, 1, 1]
     assert pa.Table.from_batches(batches).to_pylist()[2:] == [
         {"file_name": "a", "ordinal": 3, "raw": '{"_id": 3}', "cut_at": None}, {"file_name": "a", "ordinal": 4, "raw": None, "cut_at": 33}]
+
+
+def test_few_book_files_are_held_at_once(spark, tmp_path, monkeypatch):
+    def split(batches, most=books.FILES_PER_BATCH, split=src._split_objects):
+        for batch in batches:
+            if batch.num_rows > most:
+                raise ValueError(f"{batch.num_rows} files at once")
+            yield from split(iter([batch]))
+
+    monkeypatch.setattr(src, "_split_objects", split)
+    files = spark.createDataFrame([(f"{i}.json", f'{{"_id": {i}}}') for i in range(300)], "file_name string, body string")
+    files.coalesce(1).write.parquet(str(tmp_path / "book_files.parquet"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert books.typed_csv_export_job(spark, str(tmp_path)).count() == 300
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before

@@ -10,6 +10,21 @@ from tidewater.session import new_output_dir, read_table, spread
 from tidewater.sources import books as src
 
 
+# Files passed to a Python worker at once. By Spark's default it would hold up to 64 MB of them, several times over.
+FILES_PER_BATCH = 32
+
+
+def stored_in_small_batches(frame: DataFrame) -> DataFrame:
+    """``frame`` as a checkpoint, made with few book files at a time in each Python worker."""
+    conf, setting = frame.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(setting)
+    conf.set(setting, str(FILES_PER_BATCH))
+    try:
+        return frame.checkpoint()
+    finally:
+        conf.set(setting, before)
+
+
 def books_from_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed books with file_name and ordinal, cut-off report)."""
     pieces = src.split_book_files(files)
@@ -41,7 +56,7 @@ def typed_csv_export_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the books as a type-tagged CSV export; return the cell texts."""
     out_dir = out_dir or new_output_dir(spark, "books_typed_csv_export")
     books, _ = books_from_files(spread(read_table(spark, data_dir, "book_files")))
-    cells = src.export_cells(books).checkpoint()
+    cells = stored_in_small_batches(src.export_cells(books))
     src.write_typed_csv(cells, out_dir)
     return cells
 
