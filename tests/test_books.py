@@ -158,4 +158,5 @@ def test_few_book_files_are_held_at_once(spark, tmp_path, monkeypatch):
     files.coalesce(1).write.parquet(str(tmp_path / "book_files.parquet"))
     before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert books.typed_csv_export_job(spark, str(tmp_path)).count() == 300
+    assert books.keyed_table_job(spark, str(tmp_path)).count() == 300
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before

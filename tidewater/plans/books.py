@@ -34,7 +34,7 @@ def books_from_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 def from_json_files_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed books from ``book_files``; writes the report of files cut off mid-object."""
     out_dir = out_dir or new_output_dir(spark, "books_from_json_files")
-    pieces = src.split_book_files(spread(read_table(spark, data_dir, "book_files"))).checkpoint()
+    pieces = stored_in_small_batches(src.split_book_files(spread(read_table(spark, data_dir, "book_files"))))
     src.cut_off_files(pieces).write.parquet(f"{out_dir}/cut_off_files")
     return src.parse_books(pieces).select("file_name", "ordinal", *src.BOOK_COLUMNS)
 
